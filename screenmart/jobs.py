@@ -9,9 +9,12 @@ shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from screenmart.plans import facts, reports, staging
+from screenmart.plans import analytics, facts, quality, reports, staging
+from screenmart.schemas import TABLES
 from screenmart.tables import read_lake_table
+from screenmart.workspace import cut_lineage, scratch_dir
 
 # The year the reports treat as current; the "until" bound of the yearly reports.
 REPORT_YEAR = 2026
@@ -122,3 +125,141 @@ def sort_level_votes(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     return reports.preview_rows(Catalogue(spark, folder).raw("title_basics"))
+
+
+# Analytics.
+
+def movies_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.movies_per_genre(Catalogue(spark, folder).movies())
+
+
+def genre_year_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.genre_year_counts(Catalogue(spark, folder).movies())
+
+
+def rating_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rating_by_genre(Catalogue(spark, folder).movies())
+
+
+def rating_level_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rating_level_distribution(Catalogue(spark, folder).movies())
+
+
+def rating_quantiles_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rating_quantiles_by_genre(Catalogue(spark, folder).movies())
+
+
+def series_episode_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.series_episode_counts(Catalogue(spark, folder).raw("title_episode"))
+
+
+def series_rating_vs_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalogue(spark, folder)
+    return analytics.series_rating_vs_episodes(cat.movies(), cat.ratings(), cat.raw("title_episode"))
+
+
+def crew_credits_long(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.crew_credits_long(Catalogue(spark, folder).raw("title_crew"))
+
+
+def director_filmography(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalogue(spark, folder)
+    return analytics.director_filmography(analytics.crew_credits_long(cat.raw("title_crew")), cat.movies())
+
+
+def writer_credit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalogue(spark, folder)
+    return analytics.writer_credit_counts(
+        analytics.crew_credits_long(cat.raw("title_crew")), cat.raw("name_basics")
+    )
+
+
+def actor_title_counts(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalogue(spark, folder)
+    return analytics.actor_title_counts(cat.cast(), cat.movies())
+
+
+def top_actors_by_votes(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalogue(spark, folder)
+    return analytics.top_actors_by_votes(cat.cast(), cat.movies())
+
+
+def cast_with_names(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalogue(spark, folder)
+    return analytics.cast_with_names(cat.cast(), cat.movies(), cat.actors(sort=False))
+
+
+def approx_cast_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalogue(spark, folder)
+    return analytics.approx_cast_per_year(cat.cast(), cat.movies())
+
+
+def rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rating_history(Catalogue(spark, folder).raw("title_ratings"))
+
+
+def akas_per_region(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.akas_per_region(Catalogue(spark, folder).raw("title_akas"))
+
+
+def akas_title_variety(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.akas_title_variety(Catalogue(spark, folder).raw("title_akas"))
+
+
+def title_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.title_name_collisions(Catalogue(spark, folder).raw("title_basics"))
+
+
+def people_per_profession(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.people_per_profession(Catalogue(spark, folder).raw("name_basics"))
+
+
+def runtime_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.runtime_by_type(Catalogue(spark, folder).raw("title_basics"))
+
+
+# Quality.
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalogue(spark, folder)
+    return quality.check_not_null(
+        {
+            "stg_actors": (cat.actors(sort=False), ["nconst", "act_name"]),
+            "stg_titles": (cat.titles(), ["tconst"]),
+        }
+    )
+
+
+def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalogue(spark, folder)
+    return quality.table_profile({t: cat.raw(t) for t in TABLES})
+
+
+def snapshot_repeat_profile(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalogue(spark, folder)
+    return quality.snapshot_repeat_profile({t: cat.raw(t) for t in TABLES})
+
+
+def known_for_resolved(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalogue(spark, folder)
+    return quality.known_for_resolved(cat.raw("name_basics"), cat.raw("title_basics"))
+
+
+def episodes_without_series(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalogue(spark, folder)
+    return quality.episodes_without_series(
+        cat.raw("title_episode"), cat.raw("title_basics"), analytics.SERIES_TYPES
+    )
+
+
+def orphan_references(spark: SparkSession, folder: str, side_table: str | None = None) -> DataFrame:
+    """Referential-integrity report; the distinct orphan values go to ``side_table``.
+
+    Without a side-table location the values land in a fresh folder under the
+    shared checkpoint folder.
+    """
+    cat = Catalogue(spark, folder)
+    looked_up = cut_lineage(quality.orphan_values({t: cat.raw(t) for t in TABLES}))
+    target = side_table or scratch_dir(spark, "orphan-values")
+    looked_up.where(~F.col("found")).select("reference", "value").write.mode("overwrite").parquet(target)
+    return quality.orphan_references(looked_up)

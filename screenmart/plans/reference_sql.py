@@ -171,10 +171,231 @@ SELECT tconst, rating_level, number_of_votes,
 FROM fact_movies""")
 
 
+_FILM_GENRES = """
+film_genres AS (
+  SELECT DISTINCT m.tconst, m.start_year, m.average_rating, m.number_of_votes, g.genres_name
+  FROM fact_genres g JOIN fact_movies m ON g.tconst = m.tconst
+  WHERE m.title_type = 'movie'
+)"""
+
+_WITH_FILM_GENRES = ",".join([_STG_TITLES, _STG_RATINGS, _FACT_MOVIES, _FACT_GENRES, _FILM_GENRES])
+
+MOVIES_PER_GENRE = _with(_WITH_FILM_GENRES, """
+SELECT genres_name, count(DISTINCT tconst) AS n_titles FROM film_genres GROUP BY genres_name""")
+
+GENRE_YEAR_COUNTS = _with(_WITH_FILM_GENRES, """
+SELECT start_year, genres_name, count(DISTINCT tconst) AS n_titles
+FROM film_genres WHERE start_year IS NOT NULL GROUP BY start_year, genres_name""")
+
+RATING_BY_GENRE = _with(_WITH_FILM_GENRES, """
+SELECT genres_name, count(DISTINCT tconst) AS n_titles, count(average_rating) AS n_rated,
+       avg(CAST(average_rating AS DOUBLE)) AS mean_rating,
+       CAST(coalesce(sum(number_of_votes), 0) AS BIGINT) AS total_votes
+FROM film_genres GROUP BY genres_name""")
+
+RATING_LEVEL_DISTRIBUTION = _with(_FACTS, """
+SELECT title_type, rating_level, count(*) AS n_titles,
+       CAST(coalesce(sum(number_of_votes), 0) AS BIGINT) AS total_votes
+FROM fact_movies GROUP BY title_type, rating_level""")
+
+SERIES_EPISODE_COUNTS = """
+SELECT parentTconst, count(DISTINCT tconst) AS n_episodes, count(DISTINCT seasonNumber) AS n_seasons,
+       max(seasonNumber) AS max_season, max(episodeNumber) AS max_episode
+FROM title_episode WHERE parentTconst IS NOT NULL AND tconst IS NOT NULL
+GROUP BY parentTconst"""
+
+SERIES_RATING_VS_EPISODES = _with(_FACTS, """
+SELECT s.tconst, s.average_rating AS series_rating, count(*) AS n_rated_episodes,
+       avg(CAST(r.average_rating AS DOUBLE)) AS episode_mean,
+       CAST(sum(r.number_of_votes) AS BIGINT) AS episode_votes
+FROM fact_movies s
+JOIN (SELECT DISTINCT parentTconst, tconst FROM title_episode
+      WHERE parentTconst IS NOT NULL AND tconst IS NOT NULL) e ON e.parentTconst = s.tconst
+JOIN stg_ratings r ON r.tconst = e.tconst AND r.average_rating IS NOT NULL
+WHERE s.title_type = 'tvSeries'
+GROUP BY s.tconst, s.average_rating""")
+
+_CREW_CREDITS = r"""
+crew_credits AS (
+  SELECT DISTINCT tconst, role, nconst FROM (
+    SELECT tconst, 'director' AS role, unnest(string_split(directors, ',')) AS nconst
+    FROM title_crew WHERE tconst IS NOT NULL
+    UNION ALL
+    SELECT tconst, 'writer' AS role, unnest(string_split(writers, ',')) AS nconst
+    FROM title_crew WHERE tconst IS NOT NULL) c
+  WHERE nconst <> '\N' AND nconst <> ''
+)"""
+
+CREW_CREDITS_LONG = _with(_CREW_CREDITS, "SELECT tconst, role, nconst FROM crew_credits")
+
+DIRECTOR_FILMOGRAPHY = _with(",".join([_FACTS, _CREW_CREDITS]), """
+SELECT c.nconst, count(DISTINCT c.tconst) AS n_movies,
+       avg(CAST(m.average_rating AS DOUBLE)) AS mean_rating,
+       CAST(sum(m.number_of_votes) AS BIGINT) AS total_votes,
+       min(m.start_year) AS first_year, max(m.start_year) AS last_year
+FROM crew_credits c JOIN fact_movies m ON c.tconst = m.tconst
+WHERE c.role = 'director' AND m.title_type = 'movie'
+GROUP BY c.nconst""")
+
+WRITER_CREDIT_COUNTS = _with(_CREW_CREDITS, """
+SELECT c.nconst, count(DISTINCT c.tconst) AS n_titles,
+       c.nconst IN (SELECT nconst FROM name_basics WHERE nconst IS NOT NULL) AS has_person
+FROM crew_credits c WHERE c.role = 'writer'
+GROUP BY c.nconst""")
+
+ACTOR_TITLE_COUNTS = _with(",".join([_FACTS, _STG_CAST]), """
+SELECT c.nconst, count(DISTINCT c.tconst) AS n_titles,
+       count(DISTINCT CASE WHEN m.tconst IS NOT NULL THEN c.tconst END) AS n_released,
+       count(*) AS n_credits
+FROM stg_cast c LEFT JOIN fact_movies m ON c.tconst = m.tconst
+WHERE c.nconst IS NOT NULL AND c.tconst IS NOT NULL
+GROUP BY c.nconst""")
+
+TOP_ACTORS_BY_VOTES = _with(",".join([_FACTS, _STG_CAST]), """
+SELECT nconst, n_movies, total_votes,
+       CAST(row_number() OVER (ORDER BY total_votes DESC, nconst) AS INTEGER) AS rank
+FROM (
+  SELECT p.nconst, count(*) AS n_movies,
+         CAST(coalesce(sum(m.number_of_votes), 0) AS BIGINT) AS total_votes
+  FROM (SELECT DISTINCT nconst, tconst FROM stg_cast WHERE nconst IS NOT NULL) p
+  JOIN fact_movies m ON p.tconst = m.tconst
+  WHERE m.title_type = 'movie'
+  GROUP BY p.nconst)
+ORDER BY rank LIMIT 100""")
+
+CAST_WITH_NAMES = _with(",".join([_FACTS, _STG_CAST, _STG_ACTORS]), """
+SELECT c.tconst, c.ordering, c.nconst, c.category, c.characters, m.primary_title, m.title_type,
+       a.act_name
+FROM stg_cast c JOIN fact_movies m ON c.tconst = m.tconst
+LEFT JOIN stg_actors a ON c.nconst = a.nconst""")
+
+RATING_HISTORY = """
+SELECT tconst, count(*) AS n_rows, count(DISTINCT row(averageRating, numVotes)) AS n_versions,
+       CAST(min(numVotes) AS BIGINT) AS min_votes, CAST(max(numVotes) AS BIGINT) AS max_votes
+FROM title_ratings WHERE tconst IS NOT NULL
+GROUP BY tconst HAVING count(DISTINCT row(averageRating, numVotes)) >= 2"""
+
+AKAS_PER_REGION = r"""
+SELECT region, count(DISTINCT titleId) AS n_titles, count(DISTINCT row(titleId, ordering)) AS n_akas,
+       count(DISTINCT title) AS n_texts
+FROM title_akas WHERE titleId IS NOT NULL AND region IS NOT NULL AND region <> '\N'
+GROUP BY region"""
+
+PEOPLE_PER_PROFESSION = r"""
+SELECT profession, count(DISTINCT nconst) AS n_people FROM (
+  SELECT nconst, unnest(string_split(primaryProfession, ',')) AS profession
+  FROM name_basics WHERE nconst IS NOT NULL) p
+WHERE profession <> '\N' AND profession <> ''
+GROUP BY profession"""
+
+RUNTIME_BY_TYPE = """
+SELECT titleType, count(DISTINCT tconst) AS n_titles,
+       count(DISTINCT CASE WHEN runtimeMinutes IS NOT NULL THEN tconst END) AS n_with_runtime,
+       min(runtimeMinutes) AS min_runtime, max(runtimeMinutes) AS max_runtime,
+       avg(runtimeMinutes) AS mean_runtime
+FROM (SELECT DISTINCT * FROM title_basics WHERE tconst IS NOT NULL) t
+GROUP BY titleType"""
+
+CHECK_NOT_NULL = _with(",".join([_STG_ACTORS, _STG_TITLES]), """
+SELECT column_name, failures, CASE WHEN failures > 0 THEN 'warn' ELSE 'pass' END AS status FROM (
+  SELECT 'stg_actors.nconst' AS column_name, count(*) FILTER (WHERE nconst IS NULL) AS failures
+  FROM stg_actors
+  UNION ALL
+  SELECT 'stg_actors.act_name', count(*) FILTER (WHERE act_name IS NULL) FROM stg_actors
+  UNION ALL
+  SELECT 'stg_titles.tconst', count(*) FILTER (WHERE tconst IS NULL) FROM stg_titles)""")
+
+_TABLE_NAMES = ("name_basics", "title_akas", "title_basics", "title_crew", "title_episode",
+                "title_principals", "title_ratings")
+
+TABLE_PROFILE = """
+SELECT c.table_name, c.column_name, CAST(c.ordinal_position AS INTEGER) AS position,
+       CASE c.data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                        WHEN 'DOUBLE' THEN 'double' WHEN 'BIGINT' THEN 'bigint' END AS data_type,
+       n.row_count,
+       CAST(count(*) OVER (PARTITION BY c.table_name) AS INTEGER) AS column_count
+FROM information_schema.columns c
+JOIN (""" + "\n  UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in _TABLE_NAMES
+) + """) n ON n.table_name = c.table_name"""
+
+_KEYS = {
+    "name_basics": ["nconst"], "title_akas": ["titleId", "ordering"], "title_basics": ["tconst"],
+    "title_crew": ["tconst"], "title_episode": ["tconst"],
+    "title_principals": ["tconst", "ordering"], "title_ratings": ["tconst"],
+}
+
+
+def _repeat_profile_sql(table: str, keys: list[str]) -> str:
+    key_list = ", ".join(keys)
+    not_null = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    any_null = " OR ".join(f"{k} IS NULL" for k in keys)
+    return f"""SELECT '{table}' AS table_name,
+       (SELECT count(*) FROM {table}) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS n_distinct_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT {key_list} FROM {table} WHERE {not_null})) AS n_keys,
+       (SELECT count(*) FROM (SELECT {key_list} FROM (SELECT DISTINCT * FROM {table} WHERE {not_null})
+                              GROUP BY {key_list} HAVING count(*) >= 2)) AS n_conflicting_keys,
+       (SELECT count(*) FROM {table} WHERE {any_null}) AS n_null_keys"""
+
+
+SNAPSHOT_REPEAT_PROFILE = "\nUNION ALL\n".join(_repeat_profile_sql(t, k) for t, k in _KEYS.items())
+
+KNOWN_FOR_RESOLVED = r"""
+SELECT p.nconst, p.tconst,
+       p.tconst IN (SELECT tconst FROM title_basics WHERE tconst IS NOT NULL) AS title_exists
+FROM (SELECT DISTINCT nconst, tconst FROM (
+        SELECT nconst, unnest(string_split(knownForTitles, ',')) AS tconst
+        FROM name_basics WHERE nconst IS NOT NULL) k
+      WHERE tconst <> '\N' AND tconst <> '') p"""
+
+EPISODES_WITHOUT_SERIES = """
+SELECT e.tconst, e.parentTconst,
+       CASE WHEN p.parentTconst IS NULL THEN 'missing' ELSE 'not_series' END AS reason
+FROM (SELECT DISTINCT tconst, parentTconst FROM title_episode
+      WHERE tconst IS NOT NULL AND parentTconst IS NOT NULL) e
+LEFT JOIN (SELECT tconst AS parentTconst,
+                  bool_or(coalesce(titleType IN ('tvSeries', 'tvMiniSeries'), false)) AS is_series
+           FROM title_basics WHERE tconst IS NOT NULL GROUP BY tconst) p
+  ON e.parentTconst = p.parentTconst
+WHERE p.parentTconst IS NULL OR NOT p.is_series"""
+
+_REFS = (
+    ("title_ratings.tconst", "title_ratings", "tconst", "title", False),
+    ("title_principals.tconst", "title_principals", "tconst", "title", False),
+    ("title_principals.nconst", "title_principals", "nconst", "person", False),
+    ("title_akas.titleId", "title_akas", "titleId", "title", False),
+    ("title_episode.tconst", "title_episode", "tconst", "title", False),
+    ("title_episode.parentTconst", "title_episode", "parentTconst", "title", False),
+    ("title_crew.tconst", "title_crew", "tconst", "title", False),
+    ("title_crew.directors", "title_crew", "directors", "person", True),
+    ("title_crew.writers", "title_crew", "writers", "person", True),
+)
+
+
+def _ref_sql(reference: str, table: str, column: str, kind: str, is_list: bool) -> str:
+    value = f"unnest(string_split({column}, ','))" if is_list else column
+    return (f"SELECT '{reference}' AS reference, '{kind}' AS kind, v AS value FROM "
+            f"(SELECT {value} AS v FROM {table}) WHERE v IS NOT NULL AND v <> '\\N' AND v <> ''")
+
+
+ORPHAN_REFERENCES = """
+WITH refs AS (""" + "\n  UNION ALL ".join(_ref_sql(*r) for r in _REFS) + """),
+known AS (
+  SELECT DISTINCT 'title' AS kind, tconst AS value FROM title_basics WHERE tconst IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'person', nconst FROM name_basics WHERE nconst IS NOT NULL)
+SELECT r.reference, count(*) AS n_refs, count(*) FILTER (WHERE k.value IS NULL) AS n_orphans,
+       count(DISTINCT CASE WHEN k.value IS NULL THEN r.value END) AS n_orphan_keys
+FROM refs r LEFT JOIN known k ON r.kind = k.kind AND r.value = k.value
+GROUP BY r.reference"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL over the raw tables."""
     return {
         name.lower(): sql
         for name, sql in globals().items()
         if name.isupper() and not name.startswith("_") and isinstance(sql, str)
+        and name not in ("SERIES_TYPES",)
     }
