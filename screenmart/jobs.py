@@ -8,12 +8,15 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenmart.plans import analytics, facts, quality, reports, staging
+from screenmart.plans import analytics, facts, pipeline, quality, reports, staging
 from screenmart.schemas import TABLES
-from screenmart.tables import read_lake_table
+from screenmart.sources import dumps, lake
+from screenmart.tables import read_lake_table, table_path
 from screenmart.workspace import cut_lineage, scratch_dir
 
 # The year the reports treat as current; the "until" bound of the yearly reports.
@@ -263,3 +266,40 @@ def orphan_references(spark: SparkSession, folder: str, side_table: str | None =
     target = side_table or scratch_dir(spark, "orphan-values")
     looked_up.where(~F.col("found")).select("reference", "value").write.mode("overwrite").parquet(target)
     return quality.orphan_references(looked_up)
+
+
+# Lake and pipeline jobs over an already published folder of tables.
+
+def validate_dump_lines(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Status of every dump line; defective lines are written whole to a quarantine table."""
+    classified = dumps.classify_lines(Catalogue(spark, folder).raw("dump_lines"))
+    dumps.quarantine(classified, quarantine_path or scratch_dir(spark, "quarantine"))
+    return classified.select("dataset", "shard", "line_no", "status")
+
+
+def repartition_write(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """Write the alternative titles over exactly seven files, twice, and read them back."""
+    target = destination or scratch_dir(spark, "akas-seven-files")
+    akas = Catalogue(spark, folder).raw("title_akas")
+    for _ in range(2):
+        lake.write_parquet(akas, target, files=7)
+    return spark.read.parquet(target)
+
+
+def publish_raw_tables(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Register the folder's seven tables as ``<table>_data`` catalog tables, twice."""
+    db = database or f"raw_{uuid.uuid4().hex[:12]}"
+    location = scratch_dir(spark, f"{db}.db")
+    folders = {t: table_path(folder, t) for t in TABLES}
+    pipeline.publish_raw_tables(spark, folders, db, location)
+    return pipeline.publish_raw_tables(spark, folders, db, location)
+
+
+def transform_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the folder's tables, then build views and fact tables from the catalog."""
+    suffix = uuid.uuid4().hex[:12]
+    raw_db, mart_db = f"raw_{suffix}", f"mart_{suffix}"
+    pipeline.publish_raw_tables(
+        spark, {t: table_path(folder, t) for t in TABLES}, raw_db, scratch_dir(spark, f"{raw_db}.db")
+    )
+    return pipeline.transform_models(spark, raw_db, mart_db, scratch_dir(spark, mart_db))
