@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenmart.plans import analytics, facts, pipeline, quality, reports, staging
+from screenmart.plans import analytics, facts, network, pipeline, quality, reports, staging
 from screenmart.schemas import TABLES
 from screenmart.sources import dumps, lake
 from screenmart.tables import read_lake_table, table_path
@@ -303,3 +303,13 @@ def transform_models(spark: SparkSession, folder: str) -> DataFrame:
         spark, {t: table_path(folder, t) for t in TABLES}, raw_db, scratch_dir(spark, f"{raw_db}.db")
     )
     return pipeline.transform_models(spark, raw_db, mart_db, scratch_dir(spark, mart_db))
+
+
+# The co-star network.
+
+def costar_distance(spark: SparkSession, folder: str) -> DataFrame:
+    return network.costar_distance(Catalogue(spark, folder).cast())
+
+
+def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
+    return network.collaboration_components(Catalogue(spark, folder).cast())

@@ -391,6 +391,50 @@ FROM refs r LEFT JOIN known k ON r.kind = k.kind AND r.value = k.value
 GROUP BY r.reference"""
 
 
+_EXPECTED_FIELDS = {"name.basics": 6, "title.akas": 8, "title.basics": 9, "title.crew": 3,
+                    "title.episode": 4, "title.principals": 6, "title.ratings": 3}
+_INT_COLUMNS = ("name.basics|birthYear", "name.basics|deathYear", "title.akas|ordering",
+                "title.akas|isOriginalTitle", "title.basics|isAdult", "title.basics|startYear",
+                "title.basics|endYear", "title.basics|runtimeMinutes", "title.episode|seasonNumber",
+                "title.episode|episodeNumber", "title.principals|ordering", "title.ratings|numVotes")
+_DOUBLE_COLUMNS = ("title.ratings|averageRating",)
+
+
+def _in(values) -> str:
+    return "(" + ", ".join(f"'{v}'" for v in values) + ")"
+
+
+VALIDATE_DUMP_LINES = """
+WITH lines AS (
+  SELECT dataset, shard, line_no,
+         CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END AS text
+  FROM dump_lines),
+headers AS (SELECT dataset, shard, string_split(text, chr(9)) AS names FROM lines WHERE line_no = 0),
+data AS (
+  SELECT l.dataset, l.shard, l.line_no, l.text, string_split(l.text, chr(9)) AS fields, h.names,
+         CASE l.dataset """ + " ".join(f"WHEN '{d}' THEN {n}" for d, n in _EXPECTED_FIELDS.items()) + """
+         END AS expected
+  FROM lines l LEFT JOIN headers h ON l.dataset = h.dataset AND l.shard = h.shard
+  WHERE l.line_no > 0)
+SELECT dataset, shard, line_no,
+  CASE WHEN text = '' THEN 'blank'
+       WHEN len(list_filter(fields, lambda f: starts_with(f, '"')
+                            AND NOT (length(f) >= 2 AND suffix(f, '"')))) > 0 THEN 'open_quote'
+       WHEN len(fields) < expected THEN 'short'
+       WHEN len(fields) > expected THEN 'long'
+       WHEN fields[1] = '' THEN 'empty_key'
+       WHEN len(list_filter(range(1, len(fields) + 1), lambda i:
+              fields[i] <> '\\N' AND (
+                (dataset || '|' || names[i] IN """ + _in(_INT_COLUMNS) + """
+                 AND NOT (regexp_full_match(fields[i], '-?[0-9]+')
+                          AND try_cast(fields[i] AS INTEGER) IS NOT NULL))
+                OR (dataset || '|' || names[i] IN """ + _in(_DOUBLE_COLUMNS) + """
+                    AND NOT regexp_full_match(fields[i], '-?[0-9]+(\\.[0-9]+)?'))))) > 0
+         THEN 'bad_number'
+       ELSE 'ok' END AS status
+FROM data"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL over the raw tables."""
     return {

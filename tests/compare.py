@@ -31,7 +31,7 @@ def normalise(rows) -> list[tuple]:
 
 def duckdb_rows(folder: str, sql: str, extra_tables=()) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in tuple(TABLES) + tuple(extra_tables):
+    for name in tuple(TABLES) + ("dump_lines",) + tuple(extra_tables):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()
