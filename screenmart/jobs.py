@@ -13,7 +13,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenmart.plans import analytics, facts, network, pipeline, quality, reports, staging
+from screenmart.plans import (
+    analytics,
+    dashboard,
+    facts,
+    network,
+    pipeline,
+    quality,
+    reports,
+    snapshots,
+    staging,
+)
 from screenmart.schemas import TABLES
 from screenmart.sources import dumps, lake
 from screenmart.tables import read_lake_table, table_path
@@ -313,3 +323,15 @@ def costar_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
     return network.collaboration_components(Catalogue(spark, folder).cast())
+
+
+# Snapshots and the dashboard feed.
+
+def latest_snapshot_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.latest_snapshot_titles(Catalogue(spark, folder).raw("title_basics"))
+
+
+def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The three dashboard charts; the title facts are computed once and reused."""
+    movies = cut_lineage(Catalogue(spark, folder).movies())
+    return dashboard.dashboard_extract(movies, year=REPORT_YEAR)

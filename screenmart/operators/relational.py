@@ -149,3 +149,12 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str = "position") -
         .withColumn(out, (F.col("_start") + F.col("_inside") + 1).cast("bigint"))
         .drop("_part", "_inside", "_start")
     )
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it holds at most ``max_rows`` rows.
+
+    Beyond the bound the plain DataFrame is returned and the join shuffles,
+    with adaptive execution free to split skewed partitions.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

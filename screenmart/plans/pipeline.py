@@ -104,10 +104,9 @@ def refresh(
     and fact tables are rebuilt and checked.  Returns (model, n_rows) for
     the rebuilt relations and the checks.
     """
-    for dataset in DATASETS:
-        lake.ingest(spark, dataset, sources[dataset], lake_root)
-        lake.promote(spark, lake_root, dataset)
-    folders = {table_name(d): lake.published_path(lake_root, d) for d in DATASETS}
+    lake.ingest_all(spark, {d: sources[d] for d in DATASETS}, lake_root)
+    published = lake.promote_all(spark, lake_root, DATASETS)
+    folders = {table_name(d): published[d] for d in DATASETS}
     publish_raw_tables(spark, folders, raw_database, f"{lake_root}/catalog/{raw_database}.db")
     built = transform_models(spark, raw_database, mart_database, f"{lake_root}/marts/{mart_database}")
     checks = quality.check_not_null(

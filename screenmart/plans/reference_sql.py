@@ -435,6 +435,23 @@ SELECT dataset, shard, line_no,
 FROM data"""
 
 
+DASHBOARD_EXTRACT = _with(_FACTS, """
+SELECT 'most_popular' AS chart, CAST(rank AS BIGINT) AS position, tconst AS item,
+       primary_title AS label, CAST(number_of_votes AS DOUBLE) AS value
+FROM (SELECT *, row_number() OVER (ORDER BY number_of_votes DESC NULLS LAST, tconst) AS rank
+      FROM fact_movies WHERE title_type = 'movie') WHERE rank <= 10
+UNION ALL
+SELECT 'titles_per_year', start_year, CAST(start_year AS VARCHAR), CAST(start_year AS VARCHAR),
+       CAST(count(*) AS DOUBLE)
+FROM fact_movies WHERE title_type = 'movie' AND start_year BETWEEN 1923 AND 2026 GROUP BY start_year
+UNION ALL
+SELECT 'top_rated_in_year', CAST(rank AS BIGINT), tconst, primary_title, CAST(average_rating AS DOUBLE)
+FROM (SELECT *, row_number() OVER (ORDER BY average_rating DESC, number_of_votes DESC NULLS LAST, tconst)
+                AS rank
+      FROM fact_movies WHERE title_type = 'movie' AND start_year = 2026 AND average_rating IS NOT NULL)
+WHERE rank <= 10""")
+
+
 def all_reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL over the raw tables."""
     return {

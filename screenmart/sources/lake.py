@@ -13,7 +13,10 @@ the folder see only those.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from screenmart.schemas import schema_of, table_name
 from screenmart.sources.tsv import read_tsv
@@ -57,8 +60,10 @@ def ingest(spark: SparkSession, dataset: str, source: str | list[str], lake: str
     return land(read_tsv(spark, source, schema_of(dataset)), lake, dataset)
 
 
-def promote(spark: SparkSession, lake: str, dataset: str, max_files_per_batch: int = 1000) -> str:
-    """Publish every landed raw file of a dataset exactly once.
+def start_promotion(
+    spark: SparkSession, lake: str, dataset: str, max_files_per_batch: int = 1000
+) -> StreamingQuery:
+    """Start publishing every landed raw file of a dataset exactly once.
 
     The raw folder is read as a file stream with the fixed schema; all files
     present are processed in bounded batches and the query stops.  A rerun
@@ -77,5 +82,25 @@ def promote(spark: SparkSession, lake: str, dataset: str, max_files_per_batch: i
         .trigger(availableNow=True)
         .start(published_path(lake, dataset))
     )
-    query.awaitTermination()
+    return query
+
+
+def promote(spark: SparkSession, lake: str, dataset: str, max_files_per_batch: int = 1000) -> str:
+    """Publish every landed raw file of a dataset exactly once; see :func:`start_promotion`."""
+    start_promotion(spark, lake, dataset, max_files_per_batch).awaitTermination()
     return published_path(lake, dataset)
+
+
+def promote_all(spark: SparkSession, lake: str, datasets) -> dict[str, str]:
+    """Promote several datasets at once: their streaming queries run side by side."""
+    queries = [start_promotion(spark, lake, d) for d in datasets]
+    for query in queries:
+        query.awaitTermination()
+    return {d: published_path(lake, d) for d in datasets}
+
+
+def ingest_all(spark: SparkSession, sources: dict[str, str], lake: str) -> dict[str, str]:
+    """Ingest several datasets' dump files; their Spark jobs are submitted concurrently."""
+    with ThreadPoolExecutor(max_workers=max(1, len(sources))) as pool:
+        landed = {d: pool.submit(ingest, spark, d, src, lake) for d, src in sources.items()}
+        return {d: future.result() for d, future in landed.items()}
