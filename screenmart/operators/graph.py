@@ -13,6 +13,8 @@ current round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,30 +26,31 @@ def bipartite_distances(edges: DataFrame, source: DataFrame, left: str, right: s
 
     ``edges`` holds distinct (left, right) pairs; ``source`` holds the start
     nodes in column ``left``.  Returns (left, distance) with distance 0 for
-    the sources; unreachable nodes give no row.
+    the sources; unreachable nodes give no row.  Each round materialises only
+    the nodes it newly reaches; earlier rounds' nodes are read back from
+    their checkpoints when excluding them.
     """
-    reached = cut_lineage(source.select(left).distinct().withColumn("distance", F.lit(0)))
-    frontier = reached
-    seen_right = None
+    frontier = cut_lineage(source.select(left).distinct().withColumn("distance", F.lit(0)))
+    reached_rounds = [frontier]
+    seen_rounds: list[DataFrame] = []
     hops = 0
     while True:
         touched = frontier.join(edges, left).select(right).distinct()
-        if seen_right is not None:
-            touched = touched.join(seen_right, right, "left_anti")
+        for seen in seen_rounds:
+            touched = touched.join(seen, right, "left_anti")
         touched = cut_lineage(touched)
         if touched.isEmpty():
             break
-        seen_right = touched if seen_right is None else cut_lineage(seen_right.unionByName(touched))
+        seen_rounds.append(touched)
         hops += 1
-        found = (
-            touched.join(edges, right).select(left).distinct()
-            .join(reached.select(left), left, "left_anti")
-            .withColumn("distance", F.lit(hops))
-        )
-        frontier = cut_lineage(found)
+        found = touched.join(edges, right).select(left).distinct()
+        for reached in reached_rounds:
+            found = found.join(reached.select(left), left, "left_anti")
+        frontier = cut_lineage(found.withColumn("distance", F.lit(hops)))
         if frontier.isEmpty():
             break
-        reached = cut_lineage(reached.unionByName(frontier))
+        reached_rounds.append(frontier)
+    reached = reduce(DataFrame.unionByName, reached_rounds)
     return reached.withColumn("distance", F.col("distance").cast("int"))
 
 

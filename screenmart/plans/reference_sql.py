@@ -452,6 +452,92 @@ FROM (SELECT *, row_number() OVER (ORDER BY average_rating DESC, number_of_votes
 WHERE rank <= 10""")
 
 
+# Single operators over the raw tables.
+PROJECT_RENAME = """
+SELECT nconst, primaryName AS act_name, birthYear AS birth_year, deathYear AS death_year,
+       primaryProfession AS primary_profession, knownForTitles AS known_for_titles
+FROM name_basics"""
+
+FILTER_IN = "SELECT * FROM title_basics WHERE titleType IN ('movie', 'tvSeries')"
+FILTER_CONTAINS = "SELECT * FROM name_basics WHERE contains(primaryProfession, 'act')"
+FILTER_PREFIX = "SELECT * FROM title_principals WHERE starts_with(category, 'act')"
+
+JOIN_INNER = _with(_FACTS, """
+SELECT tconst, title_type, primary_title, average_rating, number_of_votes FROM fact_movies""")
+
+JOIN_UNNEST = _with(_STG_TITLES, """
+SELECT tconst, genres, unnest(string_split(genres, ',')) AS genre FROM stg_titles""")
+
+JOIN_SELF = _with(_FACTS, """
+SELECT m.*, g.genres_name
+FROM fact_movies m
+JOIN (SELECT tconst, unnest(string_split(genres, ',')) AS genres_name FROM fact_movies) g
+  ON m.tconst = g.tconst""")
+
+GROUP_COUNT = """
+SELECT titleType, isAdult, startYear, count(*) AS n_rows FROM title_basics GROUP BY 1, 2, 3"""
+
+DEDUP_BEST = """
+SELECT tconst, averageRating, numVotes FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY tconst
+    ORDER BY numVotes DESC NULLS LAST,
+             CASE WHEN isnan(averageRating) THEN NULL ELSE averageRating END DESC NULLS LAST,
+             averageRating ASC NULLS LAST) AS rn
+  FROM title_ratings) WHERE rn = 1"""
+
+DEDUP_THEN_FILTER = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY tconst
+    ORDER BY titleType ASC NULLS LAST, primaryTitle ASC NULLS LAST, originalTitle ASC NULLS LAST,
+             isAdult ASC NULLS LAST, startYear ASC NULLS LAST, endYear ASC NULLS LAST,
+             runtimeMinutes ASC NULLS LAST, genres ASC NULLS LAST) AS rn
+  FROM title_basics)
+WHERE rn = 1 AND titleType IN ('movie', 'tvSeries')"""
+
+FILTER_THEN_DEDUP = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY nconst
+    ORDER BY primaryName ASC NULLS LAST, birthYear ASC NULLS LAST, deathYear ASC NULLS LAST,
+             primaryProfession ASC NULLS LAST, knownForTitles ASC NULLS LAST) AS rn
+  FROM name_basics WHERE contains(primaryProfession, 'act'))
+WHERE rn = 1"""
+
+SORT_BY_KEY = "SELECT * FROM name_basics ORDER BY nconst NULLS FIRST"
+
+CAST_INTEGER = """
+SELECT tconst, CAST(isAdult AS BIGINT) AS isAdult, CAST(startYear AS BIGINT) AS startYear,
+       CAST(endYear AS BIGINT) AS endYear, CAST(runtimeMinutes AS BIGINT) AS runtimeMinutes
+FROM title_basics"""
+
+CAST_NUMERIC = """
+SELECT tconst,
+       CAST(CASE WHEN isnan(averageRating) THEN NULL ELSE averageRating END AS DECIMAL(38, 9))
+         AS average_rating
+FROM title_ratings"""
+
+CONCAT_LINK = "SELECT tconst, 'https://www.imdb.com/title/' || tconst AS link FROM title_basics"
+
+SPLIT_LIST_ELEMENTS = """
+SELECT nconst, primaryProfession, string_split(primaryProfession, ',') AS professions FROM name_basics"""
+
+RATING_LEVELS = """
+SELECT tconst, averageRating,
+       CAST(CASE WHEN isnan(averageRating) THEN 1 WHEN averageRating >= 8 THEN 5
+                 WHEN averageRating >= 6 THEN 4 WHEN averageRating >= 4 THEN 3
+                 WHEN averageRating >= 2 THEN 2 ELSE 1 END AS BIGINT) AS rating_level
+FROM title_ratings"""
+
+WRITE_PARQUET_OVERWRITE = "SELECT * FROM title_crew"
+LAND_RAW = "SELECT * FROM name_basics UNION ALL SELECT * FROM name_basics"
+EXTERNAL_TABLE = "SELECT * FROM title_ratings"
+SCAN_TABLE = STG_TITLES
+MATERIALIZE_VIEW = STG_RATINGS
+MATERIALIZE_TABLE = STG_RATINGS
+
+
 def all_reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL over the raw tables."""
     return {
