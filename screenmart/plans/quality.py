@@ -73,23 +73,28 @@ TABLE_KEYS = {
 
 
 def repeat_profile(table: str, df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows, distinct rows, distinct keys, keys with conflicting versions, NULL-key rows."""
+    """Rows, distinct rows, distinct keys, keys with conflicting versions, NULL-key rows.
+
+    Two aggregation levels: whole rows (versions, with their repeat counts),
+    then keys (versions per key); a last global aggregation sums them up.
+    NULL equals NULL and NaN equals NaN, as in Spark's grouping.
+    """
     key_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = (
-        versions.where(~key_null)
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("_versions"))
-        .agg(
-            F.count(F.lit(1)).alias("n_keys"),
-            F.count_if(F.col("_versions") >= 2).alias("n_conflicting_keys"),
-        )
-    )
-    totals = versions.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_distinct_rows"),
-        F.coalesce(F.sum(F.when(key_null, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_null_keys"),
+    per_key = versions.groupBy(*keys).agg(
+        F.sum("_n").alias("_rows"),
+        F.count(F.lit(1)).alias("_versions"),
+        F.first(key_null).alias("_null_key"),
     )
-    return totals.crossJoin(per_key).select(
+    return per_key.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum("_versions"), F.lit(0)).cast("bigint").alias("n_distinct_rows"),
+        F.count_if(~F.col("_null_key")).alias("n_keys"),
+        F.count_if(~F.col("_null_key") & (F.col("_versions") >= 2)).alias("n_conflicting_keys"),
+        F.coalesce(F.sum(F.when(F.col("_null_key"), F.col("_rows"))), F.lit(0)).cast("bigint").alias(
+            "n_null_keys"
+        ),
+    ).select(
         F.lit(table).alias("table_name"), "n_rows", "n_distinct_rows", "n_keys",
         "n_conflicting_keys", "n_null_keys",
     )

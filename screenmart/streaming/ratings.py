@@ -3,16 +3,20 @@
 Each micro-batch is merged into the target by title key: the batch's best
 version per title competes with the stored one and the higher-ranked
 version wins (most votes, then the higher rating; NULL and NaN rank lowest).
-The target is copy-on-write: every batch writes a complete new version
-under ``<target>/versions/<batch>`` and then records it in the
-``<target>/commits`` table.  A replayed batch finds its commit and is
-skipped, so a restart neither repeats nor loses a merge.
+
+The target is copy-on-write and hash-bucketed by title key.  A batch
+rewrites only the buckets its keys fall in, writing them under
+``<target>/versions/<batch>/bucket=<n>``, and then appends one row per
+rewritten bucket to the ``<target>/commits`` table.  The current table is
+each bucket's newest committed version.  A replayed batch finds its commit
+and is skipped, so a restart neither repeats nor loses a merge; a batch cut
+short before its commit is simply written again.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +33,19 @@ RATING_COLUMNS = T.StructType(
     ]
 )
 
-COMMITS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("version", T.StringType())])
+COMMITS = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("bucket", T.IntegerType()),
+        T.StructField("version", T.StringType()),
+    ]
+)
+
+DEFAULT_BUCKETS = 64
+
+
+def _bucket(key: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
 def _commits(spark: SparkSession, target: str) -> DataFrame:
@@ -39,48 +55,69 @@ def _commits(spark: SparkSession, target: str) -> DataFrame:
         return spark.createDataFrame([], COMMITS)
 
 
-def _latest_commit(spark: SparkSession, target: str):
-    """The newest (batch_id, version) committed, as one small row, or None."""
-    return _commits(spark, target).orderBy(F.desc("batch_id")).limit(1).collect() or [None]
+def _current_versions(spark: SparkSession, target: str) -> list:
+    """(bucket, folder) of each bucket's newest committed version; at most one row per bucket."""
+    newest = Window.partitionBy("bucket").orderBy(F.desc("batch_id"))
+    latest = (
+        _commits(spark, target)
+        .withColumn("_rn", F.row_number().over(newest))
+        .where(F.col("_rn") == 1)
+        .select("bucket", F.concat_ws("/bucket=", "version", F.col("bucket").cast("string")).alias("folder"))
+    )
+    return latest.collect()
+
+
+def _last_batch(spark: SparkSession, target: str):
+    return _commits(spark, target).agg(F.max("batch_id")).collect()[0][0]
+
+
+def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], RATING_COLUMNS)
+    return spark.read.schema(RATING_COLUMNS).parquet(*folders)
 
 
 def current_ratings(spark: SparkSession, target: str) -> DataFrame:
     """The target table as of its last committed merge."""
-    latest = _latest_commit(spark, target)[0]
-    if latest is None:
-        return spark.createDataFrame([], RATING_COLUMNS)
-    return spark.read.schema(RATING_COLUMNS).parquet(latest.version)
+    return _read_folders(spark, [r.folder for r in _current_versions(spark, target)])
 
 
 def _staged_order():
-    return [
-        F.desc_nulls_last("number_of_votes"),
-        F.desc_nulls_last("average_rating"),
-    ]
+    return [F.desc_nulls_last("number_of_votes"), F.desc_nulls_last("average_rating")]
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
+def merge_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, target: str, buckets: int = DEFAULT_BUCKETS
+) -> None:
     """Merge one micro-batch of raw rating rows into the target by title key."""
-    latest = _latest_commit(spark, target)[0]
-    if latest is not None and latest.batch_id >= batch_id:
+    last = _last_batch(spark, target)
+    if last is not None and last >= batch_id:
         return
-    best_in_batch = stage_rating_columns(keep_first(batch, ["tconst"], best_rating_order()))
-    current = current_ratings(spark, target)
-    merged = keep_first(current.unionByName(best_in_batch), ["tconst"], _staged_order())
-    version = f"{target}/versions/{batch_id:020d}"
-    merged.write.mode("overwrite").parquet(version)
-    spark.createDataFrame([(batch_id, version)], COMMITS).coalesce(1).write.mode("append").parquet(
-        f"{target}/commits"
+    best_in_batch = stage_rating_columns(keep_first(batch, ["tconst"], best_rating_order())).withColumn(
+        "bucket", _bucket("tconst", buckets)
     )
+    touched = {r.bucket for r in best_in_batch.select("bucket").distinct().collect()}
+    if not touched:
+        return
+    stored = _read_folders(
+        spark, [r.folder for r in _current_versions(spark, target) if r.bucket in touched]
+    ).withColumn("bucket", _bucket("tconst", buckets))
+    merged = keep_first(stored.unionByName(best_in_batch), ["tconst"], _staged_order())
+    version = f"{target}/versions/{batch_id:020d}"
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(version)
+    commits = spark.createDataFrame([(batch_id, b, version) for b in sorted(touched)], COMMITS)
+    commits.coalesce(1).write.mode("append").parquet(f"{target}/commits")
 
 
 def keep_current_ratings(
-    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_batch: int = 1000
+    spark: SparkSession, source: str, target: str, checkpoint: str,
+    max_files_per_batch: int = 1000, buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Stream the rating files under ``source`` into the target, then return the target.
 
     Processes the files available now, in batches of at most
-    ``max_files_per_batch`` files, and stops.
+    ``max_files_per_batch`` files, and stops.  ``buckets`` must stay the same
+    for the life of a target.
     """
     ratings = (
         spark.readStream.schema(schema_of("title_ratings"))
@@ -88,7 +125,9 @@ def keep_current_ratings(
         .parquet(source)
     )
     query = (
-        ratings.writeStream.foreachBatch(lambda df, batch_id: merge_batch(spark, df, batch_id, target))
+        ratings.writeStream.foreachBatch(
+            lambda df, batch_id: merge_batch(spark, df, batch_id, target, buckets)
+        )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
