@@ -335,3 +335,20 @@ def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The three dashboard charts; the title facts are computed once and reused."""
     movies = cut_lineage(Catalogue(spark, folder).movies())
     return dashboard.dashboard_extract(movies, year=REPORT_YEAR)
+
+
+# Further catalogue analyses.
+
+def actor_career_span(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalogue(spark, folder)
+    return analytics.actor_career_span(cat.cast(), cat.movies())
+
+
+def region_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalogue(spark, folder)
+    return analytics.region_ratings(cat.raw("title_akas"), cat.movies())
+
+
+def snapshot_column_drift(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalogue(spark, folder)
+    return quality.snapshot_column_drift({t: cat.raw(t) for t in TABLES})

@@ -305,3 +305,34 @@ def runtime_by_type(title_basics: DataFrame) -> DataFrame:
         F.max(runtime).alias("max_runtime"),
         F.avg(runtime).alias("mean_runtime"),
     )
+
+
+def actor_career_span(staged_cast: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per credited actor: released films with a release year, first and last year, span."""
+    films = _films(movies).where(F.col("start_year").isNotNull()).select("tconst", "start_year")
+    return (
+        _credit_pairs(staged_cast).select("nconst", "tconst").join(films, "tconst")
+        .groupBy("nconst").agg(
+            F.count(F.lit(1)).alias("n_movies"),
+            F.min("start_year").alias("first_year"),
+            F.max("start_year").alias("last_year"),
+        )
+        .withColumn("career_years", F.col("last_year") - F.col("first_year"))
+    )
+
+
+def region_ratings(title_akas: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per release region: released films known there, how many are rated, mean rating, votes.
+
+    A film counts once per region however many alternative titles it has there.
+    """
+    known = title_akas.where(
+        F.col("titleId").isNotNull() & F.col("region").isNotNull() & (F.col("region") != MISSING)
+    ).select(F.col("titleId").alias("tconst"), "region").distinct()
+    films = _films(movies).select("tconst", "average_rating", "number_of_votes")
+    return known.join(films, "tconst").groupBy("region").agg(
+        F.count(F.lit(1)).alias("n_films"),
+        F.count("average_rating").alias("n_rated"),
+        F.avg(F.col("average_rating").cast("double")).alias("mean_rating"),
+        F.coalesce(F.sum("number_of_votes"), F.lit(0)).cast("bigint").alias("total_votes"),
+    )

@@ -538,6 +538,54 @@ MATERIALIZE_VIEW = STG_RATINGS
 MATERIALIZE_TABLE = STG_RATINGS
 
 
+ACTOR_CAREER_SPAN = _with(",".join([_FACTS, _STG_CAST]), """
+SELECT p.nconst, count(*) AS n_movies, min(m.start_year) AS first_year, max(m.start_year) AS last_year,
+       max(m.start_year) - min(m.start_year) AS career_years
+FROM (SELECT DISTINCT nconst, tconst FROM stg_cast WHERE nconst IS NOT NULL AND tconst IS NOT NULL) p
+JOIN fact_movies m ON p.tconst = m.tconst
+WHERE m.title_type = 'movie' AND m.start_year IS NOT NULL
+GROUP BY p.nconst""")
+
+REGION_RATINGS = _with(_FACTS, r"""
+SELECT a.region, count(*) AS n_films, count(m.average_rating) AS n_rated,
+       avg(CAST(m.average_rating AS DOUBLE)) AS mean_rating,
+       CAST(coalesce(sum(m.number_of_votes), 0) AS BIGINT) AS total_votes
+FROM (SELECT DISTINCT titleId, region FROM title_akas
+      WHERE titleId IS NOT NULL AND region IS NOT NULL AND region <> '\N') a
+JOIN fact_movies m ON a.titleId = m.tconst
+WHERE m.title_type = 'movie'
+GROUP BY a.region""")
+
+_TABLE_COLUMNS = {
+    "name_basics": ["nconst", "primaryName", "birthYear", "deathYear", "primaryProfession", "knownForTitles"],
+    "title_akas": ["titleId", "ordering", "title", "region", "language", "types", "attributes",
+                   "isOriginalTitle"],
+    "title_basics": ["tconst", "titleType", "primaryTitle", "originalTitle", "isAdult", "startYear",
+                     "endYear", "runtimeMinutes", "genres"],
+    "title_crew": ["tconst", "directors", "writers"],
+    "title_episode": ["tconst", "parentTconst", "seasonNumber", "episodeNumber"],
+    "title_principals": ["tconst", "ordering", "nconst", "category", "job", "characters"],
+    "title_ratings": ["tconst", "averageRating", "numVotes"],
+}
+
+
+def _drift_sql(table: str, keys: list[str]) -> str:
+    columns = [c for c in _TABLE_COLUMNS[table] if c not in keys]
+    flags = ",\n         ".join(
+        f"count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*)) AS {c}" for c in columns
+    )
+    per_key = (f"SELECT {flags}\n  FROM {table} WHERE "
+               + " AND ".join(f"{k} IS NOT NULL" for k in keys) + f" GROUP BY {', '.join(keys)}")
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS n_keys, "
+        f"count(*) FILTER (WHERE {c}) AS n_changed_keys FROM ({per_key})"
+        for c in columns
+    )
+
+
+SNAPSHOT_COLUMN_DRIFT = "\nUNION ALL\n".join(_drift_sql(t, k) for t, k in _KEYS.items())
+
+
 def all_reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL over the raw tables."""
     return {
