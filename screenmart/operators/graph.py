@@ -57,19 +57,27 @@ def bipartite_distances(edges: DataFrame, source: DataFrame, left: str, right: s
 def bipartite_components(edges: DataFrame, nodes: DataFrame, left: str, right: str) -> DataFrame:
     """The smallest left node of each left node's connected component.
 
-    Min-label propagation: a right node takes the smallest label of its left
-    nodes, then each left node the smallest label of its right nodes, until
-    no label changes.  Left nodes in ``nodes`` without edges are their own
-    component.  Returns (left, component).
+    Min-label propagation with pointer jumping.  Each round a right node
+    takes the smallest label of its left nodes and each left node the
+    smallest label of its right nodes; then every left node also takes its
+    label's own label, which halves long label chains, so chain-like
+    components need about log(length) rounds rather than one per hop.  The
+    jump is a join over the left nodes, not over the edges.  Labels only
+    ever decrease and always name a node of the same component, so the
+    rounds stop when no label changes.  Left nodes in ``nodes`` without
+    edges are their own component.  Returns (left, component).
     """
-    labels = cut_lineage(
-        edges.select(left).distinct().withColumn("label", F.col(left))
-    )
+    labels = cut_lineage(edges.select(left).distinct().withColumn("label", F.col(left)))
     while True:
         right_labels = edges.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-        updated = cut_lineage(
-            edges.join(right_labels, right).groupBy(left).agg(F.min("label").alias("label"))
+        spread = edges.join(right_labels, right).groupBy(left).agg(F.min("label").alias("label"))
+        jumped = spread.alias("node").join(
+            spread.alias("target"), F.col("node.label") == F.col(f"target.{left}")
+        ).select(
+            F.col(f"node.{left}").alias(left),
+            F.least(F.col("node.label"), F.col("target.label")).alias("label"),
         )
+        updated = cut_lineage(jumped)
         changed = (
             updated.alias("new").join(labels.alias("old"), left)
             .where(F.col("new.label") < F.col("old.label"))
