@@ -1,6 +1,7 @@
 """Run one mart job from the command line and store its result as Parquet.
 
-    spark-submit -m screenmart most_popular s3a://catalogue/published s3a://reports/most_popular
+    spark-submit --py-files screenmart.zip screenmart/__main__.py most_popular \\
+        s3a://catalogue/published s3a://reports/most_popular
     python -m screenmart --list
 
 The job reads the folder of published tables (``<folder>/<table>.parquet``);
