@@ -101,3 +101,18 @@ def test_repeated_snapshot_only_doubles_cast(raw):
         raw["title_principals"]).count()
     assert staging.ratings(doubled["title_ratings"]).count() == staging.ratings(raw["title_ratings"]).count()
     assert staging.titles(doubled["title_basics"]).count() == staging.titles(raw["title_basics"]).count()
+
+
+def test_genre_facts_same_with_and_without_join_back(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from screenmart import jobs
+
+    movies = jobs.fact_movies(spark, small_dir)
+    pairs = movies.select("tconst", F.explode(F.split("genres", ",", -1)).alias("genres_name"))
+    joined = (
+        movies.join(pairs, "tconst")
+        .groupBy("tconst", "genres", "genres_name").agg(F.count(F.lit(1)).alias("numb"))
+    )
+    direct = facts.fact_genres(movies)
+    assert direct.exceptAll(joined).count() == 0 and joined.exceptAll(direct).count() == 0

@@ -34,3 +34,8 @@ def test_top_k_per_genre_limits_before_the_shuffle(spark, tiny_dir):
 def test_fact_genres_needs_no_join_back(spark, tiny_dir):
     plan = _plan(jobs.fact_genres(spark, tiny_dir))
     assert plan.count("Join") == 1
+
+
+def test_title_facts_shuffle_each_side_once(spark, tiny_dir):
+    plan = _plan(jobs.fact_movies(spark, tiny_dir))
+    assert plan.count("Exchange hashpartitioning(tconst") == 2
