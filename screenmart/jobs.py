@@ -352,3 +352,8 @@ def region_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_column_drift(spark: SparkSession, folder: str) -> DataFrame:
     cat = Catalogue(spark, folder)
     return quality.snapshot_column_drift({t: cat.raw(t) for t in TABLES})
+
+
+def season_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    cat = Catalogue(spark, folder)
+    return analytics.season_ratings(cat.movies(), cat.ratings(), cat.raw("title_episode"))

@@ -336,3 +336,30 @@ def region_ratings(title_akas: DataFrame, movies: DataFrame) -> DataFrame:
         F.avg(F.col("average_rating").cast("double")).alias("mean_rating"),
         F.coalesce(F.sum("number_of_votes"), F.lit(0)).cast("bigint").alias("total_votes"),
     )
+
+
+def season_ratings(movies: DataFrame, staged_ratings: DataFrame, title_episode: DataFrame) -> DataFrame:
+    """Per released series and season: episodes listed, rated episodes, mean rating, votes.
+
+    An episode listed under a season in any snapshot counts in that season.
+    Distinct (series, season, episode) triples are formed before the rating
+    join, so repeated snapshot rows of one long-running series collapse first.
+    """
+    listed = title_episode.where(
+        F.col("parentTconst").isNotNull() & F.col("tconst").isNotNull() & F.col("seasonNumber").isNotNull()
+    ).select(F.col("parentTconst").alias("series"), "seasonNumber", F.col("tconst").alias("episode")).distinct()
+    series = _films(movies, "tvSeries").select(F.col("tconst").alias("series"))
+    rated = staged_ratings.select(
+        F.col("tconst").alias("episode"), "average_rating", "number_of_votes"
+    )
+    return (
+        listed.join(series, "series")
+        .join(rated, "episode", "left")
+        .groupBy(F.col("series").alias("tconst"), "seasonNumber")
+        .agg(
+            F.count(F.lit(1)).alias("n_episodes"),
+            F.count("average_rating").alias("n_rated"),
+            F.avg(F.col("average_rating").cast("double")).alias("mean_rating"),
+            F.coalesce(F.sum("number_of_votes"), F.lit(0)).cast("bigint").alias("total_votes"),
+        )
+    )

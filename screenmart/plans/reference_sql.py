@@ -586,6 +586,17 @@ def _drift_sql(table: str, keys: list[str]) -> str:
 SNAPSHOT_COLUMN_DRIFT = "\nUNION ALL\n".join(_drift_sql(t, k) for t, k in _KEYS.items())
 
 
+SEASON_RATINGS = _with(_FACTS, """
+SELECT e.parentTconst AS tconst, e.seasonNumber, count(*) AS n_episodes, count(r.average_rating) AS n_rated,
+       avg(CAST(r.average_rating AS DOUBLE)) AS mean_rating,
+       CAST(coalesce(sum(r.number_of_votes), 0) AS BIGINT) AS total_votes
+FROM (SELECT DISTINCT parentTconst, seasonNumber, tconst FROM title_episode
+      WHERE parentTconst IS NOT NULL AND tconst IS NOT NULL AND seasonNumber IS NOT NULL) e
+JOIN fact_movies s ON s.tconst = e.parentTconst AND s.title_type = 'tvSeries'
+LEFT JOIN stg_ratings r ON r.tconst = e.tconst
+GROUP BY e.parentTconst, e.seasonNumber""")
+
+
 def all_reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL over the raw tables."""
     return {
