@@ -55,9 +55,20 @@ def land(df: DataFrame, lake: str, dataset: str) -> str:
     return path
 
 
-def ingest(spark: SparkSession, dataset: str, source: str | list[str], lake: str) -> str:
-    """Read one snapshot's dump files with the dataset's fixed schema and land it."""
-    return land(read_tsv(spark, source, schema_of(dataset)), lake, dataset)
+def ingest(
+    spark: SparkSession, dataset: str, source: str | list[str], lake: str, spread: int | None = None
+) -> str:
+    """Read one snapshot's dump files with the dataset's fixed schema and land it.
+
+    A gzip file cannot be split, so each file is read by one task however
+    large it is.  When a few files hold most of the rows, ``spread`` deals
+    the rows out round-robin over that many partitions right after reading,
+    so parsing output, landing and all later work run in parallel.
+    """
+    rows = read_tsv(spark, source, schema_of(dataset))
+    if spread is not None:
+        rows = rows.repartition(spread)
+    return land(rows, lake, dataset)
 
 
 def start_promotion(

@@ -152,3 +152,15 @@ def test_quarantine_holds_every_defective_line(spark, scratch):
                       7: "bad_number", 8: "bad_number", 9: "ok", 10: "bad_number"}
     target = dumps.quarantine(classified, f"{scratch}/quarantine")
     assert sorted(r.line_no for r in spark.read.parquet(target).collect()) == [2, 3, 4, 5, 6, 7, 8, 10]
+
+
+def test_ingest_can_spread_one_file_over_many_outputs(spark, scratch):
+    # Made-up rating lines in one gzip file.
+    source = f"{scratch}/dump"
+    os.makedirs(source)
+    with gzip.open(f"{source}/one.tsv.gz", "wt") as out:
+        out.write("tconst\taverageRating\tnumVotes\n")
+        out.writelines(f"tt{i:07d}\t{1 + i % 9}.5\t{i}\n" for i in range(400))
+    landed = lake.ingest(spark, "title.ratings", source, f"{scratch}/lake", spread=4)
+    assert len(glob.glob(f"{landed}/*.parquet")) == 4
+    assert spark.read.parquet(landed).count() == 400
