@@ -41,7 +41,8 @@ COMMITS = T.StructType(
     ]
 )
 
-DEFAULT_BUCKETS = 64
+# Buckets of the target; on a cluster choose it so one bucket holds a few hundred MB.
+DEFAULT_BUCKETS = 16
 
 
 def _bucket(key: str, buckets: int) -> F.Column:
@@ -56,21 +57,23 @@ def _commits(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _current_versions(spark: SparkSession, target: str) -> list:
-    """(bucket, folder) of each bucket's newest committed version; at most one row per bucket."""
+    """(bucket, batch_id, folder) of each bucket's newest committed version.
+
+    One row per bucket, so the list is bounded by the bucket count.
+    """
     newest = Window.partitionBy("bucket").orderBy(F.desc("batch_id"))
     latest = (
         _commits(spark, target)
         .withColumn("_rn", F.row_number().over(newest))
         .where(F.col("_rn") == 1)
-        .select("bucket", F.concat_ws("/bucket=", "version", F.col("bucket").cast("string")).alias("folder"))
+        .select(
+            "bucket", "batch_id",
+            F.concat_ws("/bucket=", "version", F.col("bucket").cast("string")).alias("folder"),
+        )
     )
     return latest.collect()
 
 
-def _last_batch(spark: SparkSession, target: str):
-    return _commits(spark, target).agg(F.max("batch_id")).collect()[0][0]
-
-
 def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], RATING_COLUMNS)
@@ -89,24 +92,35 @@ def _staged_order():
 def merge_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, target: str, buckets: int = DEFAULT_BUCKETS
 ) -> None:
-    """Merge one micro-batch of raw rating rows into the target by title key."""
-    last = _last_batch(spark, target)
-    if last is not None and last >= batch_id:
-        return
-    best_in_batch = stage_rating_columns(keep_first(batch, ["tconst"], best_rating_order())).withColumn(
-        "bucket", _bucket("tconst", buckets)
-    )
-    touched = {r.bucket for r in best_in_batch.select("bucket").distinct().collect()}
-    if not touched:
+    """Merge one micro-batch of raw rating rows into the target by title key.
+
+    The merge is clustered by bucket, so each rewritten bucket is written by
+    one task as one file; buckets stay balanced because the target holds one
+    row per title key.
+    """
+    versions = _current_versions(spark, target)
+    if versions and max(r.batch_id for r in versions) >= batch_id:
         return
-    stored = _read_folders(
-        spark, [r.folder for r in _current_versions(spark, target) if r.bucket in touched]
-    ).withColumn("bucket", _bucket("tconst", buckets))
-    merged = keep_first(stored.unionByName(best_in_batch), ["tconst"], _staged_order())
-    version = f"{target}/versions/{batch_id:020d}"
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(version)
-    commits = spark.createDataFrame([(batch_id, b, version) for b in sorted(touched)], COMMITS)
-    commits.coalesce(1).write.mode("append").parquet(f"{target}/commits")
+    batch = batch.persist()
+    try:
+        keyed = batch.withColumn("bucket", _bucket("tconst", buckets))
+        touched = {r.bucket for r in keyed.select("bucket").distinct().collect()}
+        if not touched:
+            return
+        best_in_batch = stage_rating_columns(
+            keep_first(batch, ["tconst"], best_rating_order())
+        ).withColumn("bucket", _bucket("tconst", buckets))
+        stored = _read_folders(
+            spark, [r.folder for r in versions if r.bucket in touched]
+        ).withColumn("bucket", _bucket("tconst", buckets))
+        candidates = stored.unionByName(best_in_batch).repartition("bucket")
+        merged = keep_first(candidates, ["bucket", "tconst"], _staged_order())
+        version = f"{target}/versions/{batch_id:020d}"
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(version)
+        commits = spark.createDataFrame([(batch_id, b, version) for b in sorted(touched)], COMMITS)
+        commits.coalesce(1).write.mode("append").parquet(f"{target}/commits")
+    finally:
+        batch.unpersist()
 
 
 def keep_current_ratings(
