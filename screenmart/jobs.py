@@ -235,12 +235,7 @@ def runtime_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     cat = Catalogue(spark, folder)
-    return quality.check_not_null(
-        {
-            "stg_actors": (cat.actors(sort=False), ["nconst", "act_name"]),
-            "stg_titles": (cat.titles(), ["tconst"]),
-        }
-    )
+    return quality.staged_null_checks(cat.actors(sort=False), cat.titles())
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:

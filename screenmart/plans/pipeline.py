@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenmart.plans import facts, quality, staging
-from screenmart.schemas import DATASETS, TABLES, table_name
+from screenmart.schemas import DATASETS, table_name
 from screenmart.sources import catalog, lake
 
 VIEWS = ("stg_actors", "stg_titles", "stg_cast", "stg_ratings")
@@ -78,13 +78,9 @@ def transform_models(
         facts.fact_genres(stored_movies), mart_database, "fact_genres", f"{mart_location}/fact_genres"
     )
 
-    checks = quality.check_not_null(
-        {
-            "stg_actors": (spark.table("stg_actors"), ["nconst", "act_name"]),
-            "stg_titles": (spark.table("stg_titles"), ["tconst"]),
-        }
+    quality.report_warnings(
+        quality.staged_null_checks(spark.table("stg_actors"), spark.table("stg_titles"))
     )
-    quality.report_warnings(checks)
 
     counts = [_count_rows(spark.table(v), model=v, kind="view") for v in VIEWS] + [
         _count_rows(catalog.read_table(spark, mart_database, t), model=t, kind="table")
@@ -109,15 +105,8 @@ def refresh(
     folders = {table_name(d): published[d] for d in DATASETS}
     publish_raw_tables(spark, folders, raw_database, f"{lake_root}/catalog/{raw_database}.db")
     built = transform_models(spark, raw_database, mart_database, f"{lake_root}/marts/{mart_database}")
-    checks = quality.check_not_null(
-        {
-            "stg_actors": (spark.table("stg_actors"), ["nconst", "act_name"]),
-            "stg_titles": (spark.table("stg_titles"), ["tconst"]),
-        }
-    )
+    checks = quality.staged_null_checks(spark.table("stg_actors"), spark.table("stg_titles"))
     return built.select("model", "n_rows").unionByName(
         _count_rows(checks, model="check_not_null")
     )
 
-
-__all__ = ["publish_raw_tables", "transform_models", "refresh", "raw_table_name", "TABLES"]

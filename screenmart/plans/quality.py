@@ -49,6 +49,16 @@ def check_not_null(checks: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
     )
 
 
+def staged_null_checks(staged_actors: DataFrame, staged_titles: DataFrame) -> DataFrame:
+    """The mart's NULL checks: person key and name of the actors, key of the titles."""
+    return check_not_null(
+        {
+            "stg_actors": (staged_actors, ["nconst", "act_name"]),
+            "stg_titles": (staged_titles, ["tconst"]),
+        }
+    )
+
+
 def report_warnings(results: DataFrame) -> list[tuple[str, int]]:
     """Log every failing check as a warning and return them; never raises.
 
