@@ -234,8 +234,11 @@ def runtime_by_type(spark: SparkSession, folder: str) -> DataFrame:
 # Quality.
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of the staged keys and names; failing checks are logged as warnings."""
     cat = Catalogue(spark, folder)
-    return quality.staged_null_checks(cat.actors(sort=False), cat.titles())
+    checks = quality.staged_null_checks(cat.actors(sort=False), cat.titles())
+    quality.report_warnings(checks)
+    return checks
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,3 +116,14 @@ def test_genre_facts_same_with_and_without_join_back(spark, small_dir):
     )
     direct = facts.fact_genres(movies)
     assert direct.exceptAll(joined).count() == 0 and joined.exceptAll(direct).count() == 0
+
+
+def test_check_job_logs_warnings_and_returns_rows(spark, odd_dir, caplog):
+    import logging
+
+    from screenmart import jobs
+
+    with caplog.at_level(logging.WARNING, logger="screenmart.plans.quality"):
+        rows = jobs.check_not_null(spark, odd_dir).collect()
+    warned = {r.column_name for r in rows if r.status == "warn"}
+    assert warned and all(any(c in m for m in caplog.messages) for c in warned)
