@@ -164,3 +164,15 @@ def test_ingest_can_spread_one_file_over_many_outputs(spark, scratch):
     landed = lake.ingest(spark, "title.ratings", source, f"{scratch}/lake", spread=4)
     assert len(glob.glob(f"{landed}/*.parquet")) == 4
     assert spark.read.parquet(landed).count() == 400
+
+
+def test_publish_raw_tables_reads_every_row_through_the_catalog(spark, odd_dir):
+    from screenmart import jobs
+    from screenmart.schemas import TABLES
+
+    result = {r.table_name: (r.n_rows, r.n_columns) for r in jobs.publish_raw_tables(spark, odd_dir).collect()}
+    expected = {}
+    for table in TABLES:
+        df = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+        expected[f"{table}_data"] = (df.count(), len(df.columns))
+    assert result == expected
