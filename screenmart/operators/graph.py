@@ -27,8 +27,8 @@ def bipartite_distances(edges: DataFrame, source: DataFrame, left: str, right: s
     ``edges`` holds distinct (left, right) pairs; ``source`` holds the start
     nodes in column ``left``.  Returns (left, distance) with distance 0 for
     the sources; unreachable nodes give no row.  Each round materialises only
-    the nodes it newly reaches; earlier rounds' nodes are read back from
-    their checkpoints when excluding them.
+    the nodes it newly reaches; the union of earlier rounds' checkpoints is
+    what a round's new nodes are checked against, in one anti-join.
     """
     frontier = cut_lineage(source.select(left).distinct().withColumn("distance", F.lit(0)))
     reached_rounds = [frontier]
@@ -36,16 +36,15 @@ def bipartite_distances(edges: DataFrame, source: DataFrame, left: str, right: s
     hops = 0
     while True:
         touched = frontier.join(edges, left).select(right).distinct()
-        for seen in seen_rounds:
-            touched = touched.join(seen, right, "left_anti")
+        if seen_rounds:
+            touched = touched.join(reduce(DataFrame.unionByName, seen_rounds), right, "left_anti")
         touched = cut_lineage(touched)
         if touched.isEmpty():
             break
         seen_rounds.append(touched)
         hops += 1
-        found = touched.join(edges, right).select(left).distinct()
-        for reached in reached_rounds:
-            found = found.join(reached.select(left), left, "left_anti")
+        reached = reduce(DataFrame.unionByName, [r.select(left) for r in reached_rounds])
+        found = touched.join(edges, right).select(left).distinct().join(reached, left, "left_anti")
         frontier = cut_lineage(found.withColumn("distance", F.lit(hops)))
         if frontier.isEmpty():
             break
