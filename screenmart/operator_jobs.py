@@ -12,13 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenmart.functions.columns import (
-    as_integer,
-    as_numeric,
-    rating_level,
-    split_list,
-    title_link,
-)
+from screenmart.functions import columns
 from screenmart.operators.relational import (
     count_by,
     explode_list,
@@ -80,7 +74,7 @@ def join_inner(spark: SparkSession, folder: str) -> DataFrame:
 def join_unnest(spark: SparkSession, folder: str) -> DataFrame:
     """Each staged title once per element of its genre list; NULL lists give no row."""
     titles = staging.titles(_raw(spark, folder, "title_basics")).select("tconst", "genres")
-    return explode_list(titles, split_list("genres"), "genre")
+    return explode_list(titles, columns.split_list("genres"), "genre")
 
 
 def join_self(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +86,7 @@ def join_self(spark: SparkSession, folder: str) -> DataFrame:
     titles = staging.titles(_raw(spark, folder, "title_basics"))
     ratings = staging.ratings(_raw(spark, folder, "title_ratings"))
     movies = titles.join(ratings, "tconst").select(*FACT_COLUMNS)
-    return explode_list(movies, split_list("genres"), "genres_name")
+    return explode_list(movies, columns.split_list("genres"), "genres_name")
 
 
 def group_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,31 +120,31 @@ def cast_integer(spark: SparkSession, folder: str) -> DataFrame:
     """Title numbers widened to 64-bit integers."""
     basics = _raw(spark, folder, "title_basics")
     return basics.select(
-        "tconst", *[as_integer(c).alias(c) for c in ("isAdult", "startYear", "endYear", "runtimeMinutes")]
+        "tconst", *[columns.as_integer(c).alias(c) for c in ("isAdult", "startYear", "endYear", "runtimeMinutes")]
     )
 
 
 def cast_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings as exact decimals; NaN becomes NULL."""
     ratings = _raw(spark, folder, "title_ratings")
-    return ratings.select("tconst", as_numeric("averageRating").alias("average_rating"))
+    return ratings.select("tconst", columns.as_numeric("averageRating").alias("average_rating"))
 
 
 def concat_link(spark: SparkSession, folder: str) -> DataFrame:
     """The web link of every title row."""
-    return _raw(spark, folder, "title_basics").select("tconst", title_link("tconst").alias("link"))
+    return _raw(spark, folder, "title_basics").select("tconst", columns.title_link("tconst").alias("link"))
 
 
-def split_list_elements(spark: SparkSession, folder: str) -> DataFrame:
+def split_list(spark: SparkSession, folder: str) -> DataFrame:
     """Every person row's profession list as an array, untrimmed."""
     people = _raw(spark, folder, "name_basics")
-    return people.select("nconst", "primaryProfession", split_list("primaryProfession").alias("professions"))
+    return people.select("nconst", "primaryProfession", columns.split_list("primaryProfession").alias("professions"))
 
 
-def rating_levels(spark: SparkSession, folder: str) -> DataFrame:
+def rating_level(spark: SparkSession, folder: str) -> DataFrame:
     """The five-step level of every raw rating row."""
     ratings = _raw(spark, folder, "title_ratings")
-    return ratings.select("tconst", "averageRating", rating_level("averageRating").alias("rating_level"))
+    return ratings.select("tconst", "averageRating", columns.rating_level("averageRating").alias("rating_level"))
 
 
 def write_parquet_overwrite(spark: SparkSession, folder: str) -> DataFrame:

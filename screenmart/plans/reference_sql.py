@@ -520,10 +520,10 @@ FROM title_ratings"""
 
 CONCAT_LINK = "SELECT tconst, 'https://www.imdb.com/title/' || tconst AS link FROM title_basics"
 
-SPLIT_LIST_ELEMENTS = """
+SPLIT_LIST = """
 SELECT nconst, primaryProfession, string_split(primaryProfession, ',') AS professions FROM name_basics"""
 
-RATING_LEVELS = """
+RATING_LEVEL = """
 SELECT tconst, averageRating,
        CAST(CASE WHEN isnan(averageRating) THEN 1 WHEN averageRating >= 8 THEN 5
                  WHEN averageRating >= 6 THEN 4 WHEN averageRating >= 4 THEN 3
