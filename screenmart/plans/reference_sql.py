@@ -597,6 +597,38 @@ LEFT JOIN stg_ratings r ON r.tconst = e.tconst
 GROUP BY e.parentTconst, e.seasonNumber""")
 
 
+# Lake and pipeline steps, stated by what they leave behind.
+REPARTITION_WRITE = "SELECT * FROM title_akas"
+PROMOTE_RAW = "SELECT * FROM title_ratings UNION ALL SELECT * FROM title_ratings"
+STREAM_CAST_CREDITS = STG_CAST
+STREAM_CURRENT_RATINGS = STG_RATINGS
+
+PUBLISH_RAW_TABLES = "\nUNION ALL\n".join(
+    f"SELECT '{t}_data' AS table_name, count(*) AS n_rows, "
+    f"CAST({len(c)} AS INTEGER) AS n_columns FROM {t}"
+    for t, c in _TABLE_COLUMNS.items()
+)
+
+_MODEL_COUNTS = ",".join([_STG_ACTORS, _STG_TITLES, _STG_CAST, _STG_RATINGS, _FACT_MOVIES, _FACT_GENRES])
+
+TRANSFORM_MODELS = _with(_MODEL_COUNTS, """
+SELECT 'stg_actors' AS model, 'view' AS kind, count(*) AS n_rows FROM stg_actors
+UNION ALL SELECT 'stg_titles', 'view', count(*) FROM stg_titles
+UNION ALL SELECT 'stg_cast', 'view', count(*) FROM stg_cast
+UNION ALL SELECT 'stg_ratings', 'view', count(*) FROM stg_ratings
+UNION ALL SELECT 'fact_movies', 'table', count(*) FROM fact_movies
+UNION ALL SELECT 'fact_genres', 'table', count(*) FROM fact_genres""")
+
+REFRESH_SNAPSHOT = _with(_MODEL_COUNTS, """
+SELECT 'stg_actors' AS model, count(*) AS n_rows FROM stg_actors
+UNION ALL SELECT 'stg_titles', count(*) FROM stg_titles
+UNION ALL SELECT 'stg_cast', 2 * count(*) FROM stg_cast
+UNION ALL SELECT 'stg_ratings', count(*) FROM stg_ratings
+UNION ALL SELECT 'fact_movies', count(*) FROM fact_movies
+UNION ALL SELECT 'fact_genres', count(*) FROM fact_genres
+UNION ALL SELECT 'check_not_null', 3""")
+
+
 def all_reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL over the raw tables."""
     return {
