@@ -1,8 +1,9 @@
 """Snapshot-aware views of the raw tables.
 
 The raw tables hold no column naming the snapshot a row came from, but the
-lake does: every landing writes new files, so a row's file modification time
-orders the snapshots it arrived in.  Rows landed by the same write tie on it.
+lake does: every landing is one Spark write, whose part files share the
+write's id in their names, so the earliest modification time among a
+write's files orders the snapshots.  Rows landed by the same write tie.
 """
 
 from __future__ import annotations
@@ -10,12 +11,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenmart.operators.relational import ascending_all, keep_first
+from screenmart.operators.relational import ascending_all, broadcast_if_small, keep_first
+
+# Part files written by Spark are named part-<task>-<write id>...; the id is shared by one write.
+WRITE_ID = r"^part-[0-9]+-([0-9a-fA-F-]{36})"
+
+# Up to this many distinct writes (landings) are broadcast back to the rows.
+MAX_BROADCAST_WRITES = 100_000
 
 
 def with_load_time(df: DataFrame, out: str = "loaded_at") -> DataFrame:
-    """The rows of a file-based table with the modification time of the file each came from."""
-    return df.select("*", F.col("_metadata.file_modification_time").alias(out))
+    """The rows of a file-based table with the load time of the landing each came from.
+
+    A landing's load time is the earliest modification time of its files.
+    Files not named by a Spark write count as landings of their own.  The
+    per-landing table (one row per write) is broadcast back behind a size
+    check, since one landing can hold a large share of all rows.
+    """
+    file_name = F.col("_metadata.file_name")
+    tagged = df.select(
+        "*",
+        F.coalesce(F.nullif(F.regexp_extract(file_name, WRITE_ID, 1), F.lit("")), file_name).alias("_write"),
+        F.col("_metadata.file_modification_time").alias("_file_time"),
+    )
+    landings = tagged.groupBy("_write").agg(F.min("_file_time").alias(out))
+    return tagged.join(broadcast_if_small(landings, MAX_BROADCAST_WRITES), "_write").drop(
+        "_write", "_file_time"
+    )
 
 
 def latest_versions(df: DataFrame, keys: list[str], load_time: str = "loaded_at") -> DataFrame:

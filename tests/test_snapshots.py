@@ -26,7 +26,8 @@ def test_latest_snapshot_follows_landing_order(spark, scratch):
     root = f"{scratch}/lake"
     lake.land(spark.createDataFrame(OLDER, schema), root, "title.basics")
     time.sleep(1.5)
-    lake.land(spark.createDataFrame(NEWER, schema), root, "title.basics")
+    # Spread the newer landing over several files, whose modification times differ.
+    lake.land(spark.createDataFrame(NEWER, schema).repartition(3), root, "title.basics")
     latest = latest_snapshot_titles(spark.read.parquet(lake.raw_path(root, "title.basics")))
     rows = {r.tconst: (r.primaryTitle, r.titleType, r.endYear) for r in latest.collect()}
     assert rows == {
