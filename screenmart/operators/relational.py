@@ -158,3 +158,45 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     with adaptive execution free to split skewed partitions.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+# A join key with more rows than this on the large side of a join is a hot key.
+HOT_KEY_ROWS = 1_000_000
+# Hot keys are split over this many salt values, each joined by its own task.
+SALTS = 32
+# Above this many hot keys the list is not shipped to the tasks; the plain join runs.
+MAX_HOT_KEYS = 100_000
+
+
+def skew_safe_join(
+    large: DataFrame, small: DataFrame, key: str, how: str = "inner",
+    hot_rows: int | None = None, salts: int | None = None,
+) -> DataFrame:
+    """Join ``large`` to ``small`` (at most one row per key) without a hot key's rows in one task.
+
+    A pass over ``large`` counts rows per key (partial aggregation, so it is
+    cheap and skew-free) and keeps the keys above ``hot_rows``; that list is
+    bounded by the row count over ``hot_rows`` and is checked against
+    ``MAX_HOT_KEYS``.  Rows of a hot key get a random salt in ``[0, salts)``
+    and the hot key's row in ``small`` is copied once per salt, so the key's
+    rows spread over ``salts`` join tasks; all other keys keep salt 0.
+    ``how`` is the join type seen from ``large`` (inner, left, left_semi,
+    left_anti).  Without hot keys this is the plain equi-join.  The
+    defaults are the module's ``HOT_KEY_ROWS`` and ``SALTS``.
+    """
+    hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
+    salts = SALTS if salts is None else salts
+    counts = large.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    hot_rows_df = counts.where((F.col("_rows") > hot_rows) & F.col(key).isNotNull())
+    hot = [r[0] for r in hot_rows_df.select(key).limit(MAX_HOT_KEYS + 1).collect()]
+    if not hot or len(hot) > MAX_HOT_KEYS:
+        return large.join(small, key, how)
+    is_hot = F.col(key).isin(hot)
+    salted_large = large.withColumn(
+        "_salt", F.when(is_hot, (F.rand(17) * salts).cast("int")).otherwise(F.lit(0))
+    )
+    salted_small = small.withColumn(
+        "_salt",
+        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+    )
+    return salted_large.join(salted_small, [key, "_salt"], how).drop("_salt")

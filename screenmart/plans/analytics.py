@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from screenmart.functions.columns import MISSING, list_elements, split_list
 from screenmart.functions.text import folded_name, name_key
+from screenmart.operators.relational import skew_safe_join, top_k
 
 SERIES_TYPES = ("tvSeries", "tvMiniSeries")
 
@@ -170,7 +171,8 @@ def _credit_pairs(staged_cast: DataFrame) -> DataFrame:
 def actor_title_counts(staged_cast: DataFrame, movies: DataFrame) -> DataFrame:
     """Per credited actor: distinct titles, released titles and credit rows."""
     released = movies.select("tconst", F.lit(True).alias("released"))
-    return _credit_pairs(staged_cast).join(released, "tconst", "left").groupBy("nconst").agg(
+    pairs = _credit_pairs(staged_cast)
+    return skew_safe_join(pairs, released, "tconst", "left").groupBy("nconst").agg(
         F.count(F.lit(1)).alias("n_titles"),
         F.count("released").alias("n_released"),
         F.sum("n_rows").cast("bigint").alias("n_credits"),
@@ -179,10 +181,8 @@ def actor_title_counts(staged_cast: DataFrame, movies: DataFrame) -> DataFrame:
 
 def top_actors_by_votes(staged_cast: DataFrame, movies: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` actors whose released films gather the most votes."""
-    from screenmart.operators.relational import top_k
-
     films = _films(movies).select("tconst", "number_of_votes")
-    per_actor = _credit_pairs(staged_cast).join(films, "tconst").groupBy("nconst").agg(
+    per_actor = skew_safe_join(_credit_pairs(staged_cast), films, "tconst").groupBy("nconst").agg(
         F.count(F.lit(1)).alias("n_movies"),
         F.coalesce(F.sum("number_of_votes"), F.lit(0)).cast("bigint").alias("total_votes"),
     )
@@ -194,13 +194,12 @@ def cast_with_names(staged_cast: DataFrame, movies: DataFrame, staged_actors: Da
     """Acting credits of released titles with the title's and the actor's names.
 
     Every credit row is kept, so one title can own a large share of the rows;
-    adaptive execution splits such a skewed join partition.
+    its rows are salted over several join tasks.
     """
     titles = movies.select("tconst", "primary_title", "title_type")
     names = staged_actors.where(F.col("nconst").isNotNull()).select("nconst", "act_name")
     return (
-        staged_cast.join(titles, "tconst")
-        .join(names, "nconst", "left")
+        skew_safe_join(skew_safe_join(staged_cast, titles, "tconst"), names, "nconst", "left")
         .select(
             "tconst", "ordering", "nconst", "category", "characters", "primary_title",
             "title_type", "act_name",
@@ -216,7 +215,7 @@ def approx_cast_per_year(staged_cast: DataFrame, movies: DataFrame, rsd: float =
     """
     films = _films(movies).where(F.col("start_year").isNotNull()).select("tconst", "start_year")
     pairs = _credit_pairs(staged_cast).select("nconst", "tconst")
-    return pairs.join(films, "tconst").groupBy("start_year").agg(
+    return skew_safe_join(pairs, films, "tconst").groupBy("start_year").agg(
         F.count_distinct("tconst").alias("n_films"),
         F.approx_count_distinct("nconst", rsd).cast("double").alias("n_actors_est"),
     )
@@ -311,7 +310,7 @@ def actor_career_span(staged_cast: DataFrame, movies: DataFrame) -> DataFrame:
     """Per credited actor: released films with a release year, first and last year, span."""
     films = _films(movies).where(F.col("start_year").isNotNull()).select("tconst", "start_year")
     return (
-        _credit_pairs(staged_cast).select("nconst", "tconst").join(films, "tconst")
+        skew_safe_join(_credit_pairs(staged_cast).select("nconst", "tconst"), films, "tconst")
         .groupBy("nconst").agg(
             F.count(F.lit(1)).alias("n_movies"),
             F.min("start_year").alias("first_year"),
@@ -353,7 +352,7 @@ def season_ratings(movies: DataFrame, staged_ratings: DataFrame, title_episode:
         F.col("tconst").alias("episode"), "average_rating", "number_of_votes"
     )
     return (
-        listed.join(series, "series")
+        skew_safe_join(listed, series, "series")
         .join(rated, "episode", "left")
         .groupBy(F.col("series").alias("tconst"), "seasonNumber")
         .agg(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenmart.functions.columns import MISSING, list_elements
+from screenmart.operators.relational import skew_safe_join
 
 log = logging.getLogger(__name__)
 
@@ -209,7 +210,7 @@ def known_for_resolved(name_basics: DataFrame, title_basics: DataFrame) -> DataF
     titles = _known(title_basics, "tconst", "title").select(
         F.col("value").alias("tconst"), F.lit(True).alias("exists")
     )
-    return pairs.join(titles, "tconst", "left").select(
+    return skew_safe_join(pairs, titles, "tconst", "left").select(
         "nconst", "tconst", F.coalesce("exists", F.lit(False)).alias("title_exists")
     )
 
@@ -224,7 +225,7 @@ def episodes_without_series(title_episode: DataFrame, title_basics: DataFrame, s
     ).agg(
         F.max(F.coalesce(F.col("titleType").isin(list(series_types)), F.lit(False))).alias("is_series")
     )
-    joined = pairs.join(parents, "parentTconst", "left")
+    joined = skew_safe_join(pairs, parents, "parentTconst", "left")
     return joined.where(~F.coalesce(F.col("is_series"), F.lit(False))).select(
         "tconst", "parentTconst",
         F.when(F.col("is_series").isNull(), F.lit("missing")).otherwise(F.lit("not_series")).alias("reason"),
