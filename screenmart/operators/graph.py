@@ -4,9 +4,10 @@ People and titles form a bipartite graph whose edges are (person, title)
 pairs.  Two people are linked when they share a title, but the person-person
 pairs are never built: a title with a huge cast would emit a quadratic number
 of them.  Each round instead walks person -> title -> person through the
-edge list, so a round costs one pass over the edges, and a hot title's
-edges spread over many tasks (broadcast of a small frontier, or adaptive
-skew splitting of a large one).  Every round's state is checkpointed to the
+edge list, so a round costs one pass over the edges.  The hot keys of the
+edge list (a title with a huge cast, a very prolific person) are found once
+per job and salted in every round's joins, so their edges spread over many
+tasks.  Every round's state is checkpointed to the
 shared folder, so lineage stays short and a lost executor only repeats the
 current round.
 """
@@ -18,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenmart.operators.relational import hot_keys, salted_join
 from screenmart.workspace import cut_lineage
 
 
@@ -30,12 +32,13 @@ def bipartite_distances(edges: DataFrame, source: DataFrame, left: str, right: s
     the nodes it newly reaches; the union of earlier rounds' checkpoints is
     what a round's new nodes are checked against, in one anti-join.
     """
+    hot_left, hot_right = hot_keys(edges, left), hot_keys(edges, right)
     frontier = cut_lineage(source.select(left).distinct().withColumn("distance", F.lit(0)))
     reached_rounds = [frontier]
     seen_rounds: list[DataFrame] = []
     hops = 0
     while True:
-        touched = frontier.join(edges, left).select(right).distinct()
+        touched = salted_join(edges, frontier.select(left), left, hot_left).select(right).distinct()
         if seen_rounds:
             touched = touched.join(reduce(DataFrame.unionByName, seen_rounds), right, "left_anti")
         touched = cut_lineage(touched)
@@ -44,7 +47,10 @@ def bipartite_distances(edges: DataFrame, source: DataFrame, left: str, right: s
         seen_rounds.append(touched)
         hops += 1
         reached = reduce(DataFrame.unionByName, [r.select(left) for r in reached_rounds])
-        found = touched.join(edges, right).select(left).distinct().join(reached, left, "left_anti")
+        found = (
+            salted_join(edges, touched, right, hot_right).select(left).distinct()
+            .join(reached, left, "left_anti")
+        )
         frontier = cut_lineage(found.withColumn("distance", F.lit(hops)))
         if frontier.isEmpty():
             break
@@ -66,10 +72,15 @@ def bipartite_components(edges: DataFrame, nodes: DataFrame, left: str, right: s
     rounds stop when no label changes.  Left nodes in ``nodes`` without
     edges are their own component.  Returns (left, component).
     """
+    hot_left, hot_right = hot_keys(edges, left), hot_keys(edges, right)
     labels = cut_lineage(edges.select(left).distinct().withColumn("label", F.col(left)))
     while True:
-        right_labels = edges.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-        spread = edges.join(right_labels, right).groupBy(left).agg(F.min("label").alias("label"))
+        right_labels = salted_join(edges, labels, left, hot_left).groupBy(right).agg(
+            F.min("label").alias("label")
+        )
+        spread = salted_join(edges, right_labels, right, hot_right).groupBy(left).agg(
+            F.min("label").alias("label")
+        )
         jumped = spread.alias("node").join(
             spread.alias("target"), F.col("node.label") == F.col(f"target.{left}")
         ).select(

@@ -168,29 +168,34 @@ SALTS = 32
 MAX_HOT_KEYS = 100_000
 
 
-def skew_safe_join(
-    large: DataFrame, small: DataFrame, key: str, how: str = "inner",
-    hot_rows: int | None = None, salts: int | None = None,
-) -> DataFrame:
-    """Join ``large`` to ``small`` (at most one row per key) without a hot key's rows in one task.
+def hot_keys(large: DataFrame, key: str, hot_rows: int | None = None) -> list | None:
+    """Keys with more than ``hot_rows`` rows in ``large`` (default ``HOT_KEY_ROWS``).
 
-    A pass over ``large`` counts rows per key (partial aggregation, so it is
-    cheap and skew-free) and keeps the keys above ``hot_rows``; that list is
-    bounded by the row count over ``hot_rows`` and is checked against
-    ``MAX_HOT_KEYS``.  Rows of a hot key get a random salt in ``[0, salts)``
-    and the hot key's row in ``small`` is copied once per salt, so the key's
-    rows spread over ``salts`` join tasks; all other keys keep salt 0.
-    ``how`` is the join type seen from ``large`` (inner, left, left_semi,
-    left_anti).  Without hot keys this is the plain equi-join.  The
-    defaults are the module's ``HOT_KEY_ROWS`` and ``SALTS``.
+    One counting pass with partial aggregation.  Returns None when more than
+    ``MAX_HOT_KEYS`` keys are hot, so the list shipped to tasks stays bounded.
     """
     hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
-    salts = SALTS if salts is None else salts
     counts = large.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     hot_rows_df = counts.where((F.col("_rows") > hot_rows) & F.col(key).isNotNull())
     hot = [r[0] for r in hot_rows_df.select(key).limit(MAX_HOT_KEYS + 1).collect()]
-    if not hot or len(hot) > MAX_HOT_KEYS:
+    return None if len(hot) > MAX_HOT_KEYS else hot
+
+
+def salted_join(
+    large: DataFrame, small: DataFrame, key: str, hot: list | None, how: str = "inner",
+    salts: int | None = None,
+) -> DataFrame:
+    """Equi-join on ``key`` with the ``hot`` keys' rows spread over ``salts`` join tasks.
+
+    ``small`` holds at most one row per key.  Rows of a hot key in ``large``
+    get a random salt in ``[0, salts)``; the key's row in ``small`` is copied
+    once per salt; all other keys keep salt 0.  ``how`` is the join type seen
+    from ``large`` (inner, left, left_semi, left_anti).  With no hot keys
+    this is the plain equi-join.
+    """
+    if not hot:
         return large.join(small, key, how)
+    salts = SALTS if salts is None else salts
     is_hot = F.col(key).isin(hot)
     salted_large = large.withColumn(
         "_salt", F.when(is_hot, (F.rand(17) * salts).cast("int")).otherwise(F.lit(0))
@@ -200,3 +205,18 @@ def skew_safe_join(
         F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
     )
     return salted_large.join(salted_small, [key, "_salt"], how).drop("_salt")
+
+
+def skew_safe_join(
+    large: DataFrame, small: DataFrame, key: str, how: str = "inner",
+    hot_rows: int | None = None, salts: int | None = None,
+) -> DataFrame:
+    """Join ``large`` to ``small`` (at most one row per key) without a hot key's rows in one task.
+
+    Finds the keys of ``large`` above ``hot_rows`` rows (:func:`hot_keys`)
+    and salts them (:func:`salted_join`), so one key holding a large share of
+    the rows is joined by many tasks.  Spark's adaptive skew-join splitting
+    cannot do this when ``small`` comes out of a dedup or aggregation that is
+    already partitioned by the key, which is the usual shape here.
+    """
+    return salted_join(large, small, key, hot_keys(large, key, hot_rows), how, salts)

@@ -55,3 +55,11 @@ def test_jobs_with_salted_joins_match_reference(spark, small_dir, monkeypatch, n
     if name == "approx_cast_per_year":
         return
     assert_same(df, small_dir, all_reference_sql()[name])
+
+
+@pytest.mark.parametrize("name", ["costar_distance", "collaboration_components"])
+def test_graph_jobs_are_unchanged_by_salting(spark, odd_dir, monkeypatch, name):
+    plain = normalise(getattr(jobs, name)(spark, odd_dir).collect())
+    # Every person or title with more than 3 edges counts as hot here.
+    monkeypatch.setattr(relational, "HOT_KEY_ROWS", 3)
+    assert normalise(getattr(jobs, name)(spark, odd_dir).collect()) == plain
