@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from screenmart.functions.columns import MISSING, list_elements, split_list
 from screenmart.functions.text import folded_name, name_key
-from screenmart.operators.relational import skew_safe_join, top_k
+from screenmart.operators.relational import hot_keys, salted_join, skew_safe_join, top_k
 
 SERIES_TYPES = ("tvSeries", "tvMiniSeries")
 
@@ -168,11 +168,21 @@ def _credit_pairs(staged_cast: DataFrame) -> DataFrame:
     )
 
 
+def _pairs_join(staged_cast: DataFrame, pairs: DataFrame, titles: DataFrame, how: str = "inner") -> DataFrame:
+    """Credit pairs joined to one-row-per-title data, with hot titles salted.
+
+    Hot titles are found on the credit rows, not the pairs: a title cannot
+    have more pairs than credit rows, so this finds every hot title with one
+    scan and no extra shuffle.
+    """
+    return salted_join(pairs, titles, "tconst", hot_keys(staged_cast, "tconst"), how)
+
+
 def actor_title_counts(staged_cast: DataFrame, movies: DataFrame) -> DataFrame:
     """Per credited actor: distinct titles, released titles and credit rows."""
     released = movies.select("tconst", F.lit(True).alias("released"))
     pairs = _credit_pairs(staged_cast)
-    return skew_safe_join(pairs, released, "tconst", "left").groupBy("nconst").agg(
+    return _pairs_join(staged_cast, pairs, released, "left").groupBy("nconst").agg(
         F.count(F.lit(1)).alias("n_titles"),
         F.count("released").alias("n_released"),
         F.sum("n_rows").cast("bigint").alias("n_credits"),
@@ -182,7 +192,7 @@ def actor_title_counts(staged_cast: DataFrame, movies: DataFrame) -> DataFrame:
 def top_actors_by_votes(staged_cast: DataFrame, movies: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` actors whose released films gather the most votes."""
     films = _films(movies).select("tconst", "number_of_votes")
-    per_actor = skew_safe_join(_credit_pairs(staged_cast), films, "tconst").groupBy("nconst").agg(
+    per_actor = _pairs_join(staged_cast, _credit_pairs(staged_cast), films).groupBy("nconst").agg(
         F.count(F.lit(1)).alias("n_movies"),
         F.coalesce(F.sum("number_of_votes"), F.lit(0)).cast("bigint").alias("total_votes"),
     )
@@ -215,7 +225,7 @@ def approx_cast_per_year(staged_cast: DataFrame, movies: DataFrame, rsd: float =
     """
     films = _films(movies).where(F.col("start_year").isNotNull()).select("tconst", "start_year")
     pairs = _credit_pairs(staged_cast).select("nconst", "tconst")
-    return skew_safe_join(pairs, films, "tconst").groupBy("start_year").agg(
+    return _pairs_join(staged_cast, pairs, films).groupBy("start_year").agg(
         F.count_distinct("tconst").alias("n_films"),
         F.approx_count_distinct("nconst", rsd).cast("double").alias("n_actors_est"),
     )
@@ -310,7 +320,7 @@ def actor_career_span(staged_cast: DataFrame, movies: DataFrame) -> DataFrame:
     """Per credited actor: released films with a release year, first and last year, span."""
     films = _films(movies).where(F.col("start_year").isNotNull()).select("tconst", "start_year")
     return (
-        skew_safe_join(_credit_pairs(staged_cast).select("nconst", "tconst"), films, "tconst")
+        _pairs_join(staged_cast, _credit_pairs(staged_cast).select("nconst", "tconst"), films)
         .groupBy("nconst").agg(
             F.count(F.lit(1)).alias("n_movies"),
             F.min("start_year").alias("first_year"),
