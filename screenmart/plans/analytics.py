@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from screenmart.functions.columns import MISSING, list_elements, split_list
 from screenmart.functions.text import folded_name, name_key
-from screenmart.operators.relational import hot_keys, salted_join, skew_safe_join, top_k
+from screenmart.operators.relational import hot_keys, salted_join, top_k
 
 SERIES_TYPES = ("tvSeries", "tvMiniSeries")
 
@@ -209,7 +209,10 @@ def cast_with_names(staged_cast: DataFrame, movies: DataFrame, staged_actors: Da
     titles = movies.select("tconst", "primary_title", "title_type")
     names = staged_actors.where(F.col("nconst").isNotNull()).select("nconst", "act_name")
     return (
-        skew_safe_join(skew_safe_join(staged_cast, titles, "tconst"), names, "nconst", "left")
+        salted_join(
+            salted_join(staged_cast, titles, "tconst", hot_keys(staged_cast, "tconst")),
+            names, "nconst", hot_keys(staged_cast, "nconst"), "left",
+        )
         .select(
             "tconst", "ordering", "nconst", "category", "characters", "primary_title",
             "title_type", "act_name",
@@ -362,7 +365,7 @@ def season_ratings(movies: DataFrame, staged_ratings: DataFrame, title_episode:
         F.col("tconst").alias("episode"), "average_rating", "number_of_votes"
     )
     return (
-        skew_safe_join(listed, series, "series")
+        salted_join(listed, series, "series", hot_keys(title_episode, "parentTconst"))
         .join(rated, "episode", "left")
         .groupBy(F.col("series").alias("tconst"), "seasonNumber")
         .agg(

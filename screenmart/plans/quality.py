@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenmart.functions.columns import MISSING, list_elements
-from screenmart.operators.relational import skew_safe_join
+from screenmart.operators.relational import hot_keys, salted_join
 
 log = logging.getLogger(__name__)
 
@@ -204,13 +204,14 @@ def orphan_references(looked_up: DataFrame) -> DataFrame:
 
 def known_for_resolved(name_basics: DataFrame, title_basics: DataFrame) -> DataFrame:
     """Distinct (person, known-for title) pairs, flagged when the title dump lacks the title."""
-    pairs = name_basics.where(F.col("nconst").isNotNull()).select(
+    references = name_basics.where(F.col("nconst").isNotNull()).select(
         "nconst", F.explode(list_elements("knownForTitles")).alias("tconst")
-    ).distinct()
+    )
+    pairs = references.distinct()
     titles = _known(title_basics, "tconst", "title").select(
         F.col("value").alias("tconst"), F.lit(True).alias("exists")
     )
-    return skew_safe_join(pairs, titles, "tconst", "left").select(
+    return salted_join(pairs, titles, "tconst", hot_keys(references, "tconst"), "left").select(
         "nconst", "tconst", F.coalesce("exists", F.lit(False)).alias("title_exists")
     )
 
@@ -225,7 +226,7 @@ def episodes_without_series(title_episode: DataFrame, title_basics: DataFrame, s
     ).agg(
         F.max(F.coalesce(F.col("titleType").isin(list(series_types)), F.lit(False))).alias("is_series")
     )
-    joined = skew_safe_join(pairs, parents, "parentTconst", "left")
+    joined = salted_join(pairs, parents, "parentTconst", hot_keys(title_episode, "parentTconst"), "left")
     return joined.where(~F.coalesce(F.col("is_series"), F.lit(False))).select(
         "tconst", "parentTconst",
         F.when(F.col("is_series").isNull(), F.lit("missing")).otherwise(F.lit("not_series")).alias("reason"),
