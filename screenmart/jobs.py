@@ -65,122 +65,150 @@ class Catalogue:
 # Staging models and facts.
 
 def stg_actors(spark: SparkSession, folder: str) -> DataFrame:
+    """People with an acting profession, one row per person, sorted by person key."""
     return Catalogue(spark, folder).actors()
 
 
 def stg_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies and TV series, one row per title, typed, with their web link."""
     return Catalogue(spark, folder).titles()
 
 
 def stg_cast(spark: SparkSession, folder: str) -> DataFrame:
+    """Acting credits of all titles, every repeat kept, job dropped."""
     return Catalogue(spark, folder).cast()
 
 
 def stg_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The most-voted rating version of every title, as an exact decimal with its level."""
     return Catalogue(spark, folder).ratings()
 
 
 def fact_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Released (rated) movies and series with their rating."""
     return Catalogue(spark, folder).movies()
 
 
 def fact_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per released title and genre element, with the element's count in its list."""
     return Catalogue(spark, folder).genres()
 
 
 def actor_professions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staged actor once per listed profession."""
     return staging.actor_professions(Catalogue(spark, folder).actors(sort=False))
 
 
 # Reports.
 
 def most_popular(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most-voted released films."""
     return reports.most_popular(Catalogue(spark, folder).movies())
 
 
 def most_popular_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most-voted released TV series."""
     return reports.most_popular_series(Catalogue(spark, folder).movies())
 
 
 def titles_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Released films per release year from 1923 to the report year."""
     return reports.titles_per_year(Catalogue(spark, folder).movies(), until=REPORT_YEAR)
 
 
 def top_rated_in_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-rated released films of the report year."""
     return reports.top_rated_in_year(Catalogue(spark, folder).movies(), year=REPORT_YEAR)
 
 
 def top_rated_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-rated released films of every year from 1923 to the report year."""
     return reports.top_rated_per_year(Catalogue(spark, folder).movies(), until=REPORT_YEAR)
 
 
 def top_rated_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best-rated released films of every genre."""
     cat = Catalogue(spark, folder)
     movies = cat.movies()
     return reports.top_rated_per_genre(movies, cat.genres(movies))
 
 
 def decade_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Released films per decade with mean rating, votes and adult count."""
     return reports.decade_summary(Catalogue(spark, folder).movies())
 
 
 def limit_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 100,000 staged actors in person-key order."""
     return reports.limit_by_key(Catalogue(spark, folder).actors(sort=False))
 
 
 def top_k_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """The thousand most-voted staged ratings of any title type."""
     return reports.top_k_votes(Catalogue(spark, folder).ratings())
 
 
 def sort_level_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every released title with its place by rating level, then votes."""
     return reports.sort_level_votes(Catalogue(spark, folder).movies())
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Any twenty rows of the title dump."""
     return reports.preview_rows(Catalogue(spark, folder).raw("title_basics"))
 
 
 # Analytics.
 
 def movies_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Released films carrying each genre element."""
     return analytics.movies_per_genre(Catalogue(spark, folder).movies())
 
 
 def genre_year_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Released films per release year and genre element."""
     return analytics.genre_year_counts(Catalogue(spark, folder).movies())
 
 
 def rating_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Films, rated films, mean rating and votes per genre element."""
     return analytics.rating_by_genre(Catalogue(spark, folder).movies())
 
 
 def rating_level_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Released titles and votes per title type and rating level."""
     return analytics.rating_level_distribution(Catalogue(spark, folder).movies())
 
 
 def rating_quantiles_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile film rating per genre."""
     return analytics.rating_quantiles_by_genre(Catalogue(spark, folder).movies())
 
 
 def series_episode_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Episodes, seasons and highest numbers per parent series."""
     return analytics.series_episode_counts(Catalogue(spark, folder).raw("title_episode"))
 
 
 def series_rating_vs_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each released series' rating beside its rated episodes' mean."""
     cat = Catalogue(spark, folder)
     return analytics.series_rating_vs_episodes(cat.movies(), cat.ratings(), cat.raw("title_episode"))
 
 
 def crew_credits_long(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct director or writer credit of the crew dump."""
     return analytics.crew_credits_long(Catalogue(spark, folder).raw("title_crew"))
 
 
 def director_filmography(spark: SparkSession, folder: str) -> DataFrame:
+    """Released films, mean rating, votes and year span per director."""
     cat = Catalogue(spark, folder)
     return analytics.director_filmography(analytics.crew_credits_long(cat.raw("title_crew")), cat.movies())
 
 
 def writer_credit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct credited titles per writer, and whether the person dump knows them."""
     cat = Catalogue(spark, folder)
     return analytics.writer_credit_counts(
         analytics.crew_credits_long(cat.raw("title_crew")), cat.raw("name_basics")
@@ -188,46 +216,56 @@ def writer_credit_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def actor_title_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct titles, released titles and credit rows per actor."""
     cat = Catalogue(spark, folder)
     return analytics.actor_title_counts(cat.cast(), cat.movies())
 
 
 def top_actors_by_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred actors whose released films gather the most votes."""
     cat = Catalogue(spark, folder)
     return analytics.top_actors_by_votes(cat.cast(), cat.movies())
 
 
 def cast_with_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Acting credits of released titles with title and actor names."""
     cat = Catalogue(spark, folder)
     return analytics.cast_with_names(cat.cast(), cat.movies(), cat.actors(sort=False))
 
 
 def approx_cast_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Films and an estimate of distinct actors per release year."""
     cat = Catalogue(spark, folder)
     return analytics.approx_cast_per_year(cat.cast(), cat.movies())
 
 
 def rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles with several rating versions and the spread of their votes."""
     return analytics.rating_history(Catalogue(spark, folder).raw("title_ratings"))
 
 
 def akas_per_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles, alternative titles and distinct texts per region."""
     return analytics.akas_per_region(Catalogue(spark, folder).raw("title_akas"))
 
 
 def akas_title_variety(spark: SparkSession, folder: str) -> DataFrame:
+    """Regions, languages and distinct folded names per title."""
     return analytics.akas_title_variety(Catalogue(spark, folder).raw("title_akas"))
 
 
 def title_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Name keys shared by several distinct titles."""
     return analytics.title_name_collisions(Catalogue(spark, folder).raw("title_basics"))
 
 
 def people_per_profession(spark: SparkSession, folder: str) -> DataFrame:
+    """People listing each profession in any snapshot."""
     return analytics.people_per_profession(Catalogue(spark, folder).raw("name_basics"))
 
 
 def runtime_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Runtime statistics per raw title type over distinct versions."""
     return analytics.runtime_by_type(Catalogue(spark, folder).raw("title_basics"))
 
 
@@ -242,21 +280,25 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, columns and column types of the seven raw tables."""
     cat = Catalogue(spark, folder)
     return quality.table_profile({t: cat.raw(t) for t in TABLES})
 
 
 def snapshot_repeat_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct rows, keys and conflicting keys of each raw table."""
     cat = Catalogue(spark, folder)
     return quality.snapshot_repeat_profile({t: cat.raw(t) for t in TABLES})
 
 
 def known_for_resolved(spark: SparkSession, folder: str) -> DataFrame:
+    """People's known-for titles, flagged when the title dump lacks them."""
     cat = Catalogue(spark, folder)
     return quality.known_for_resolved(cat.raw("name_basics"), cat.raw("title_basics"))
 
 
 def episodes_without_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Episode links whose parent is missing or not a series."""
     cat = Catalogue(spark, folder)
     return quality.episodes_without_series(
         cat.raw("title_episode"), cat.raw("title_basics"), analytics.SERIES_TYPES
@@ -316,16 +358,19 @@ def transform_models(spark: SparkSession, folder: str) -> DataFrame:
 # The co-star network.
 
 def costar_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Degrees of separation from the most-credited actor through shared credits."""
     return network.costar_distance(Catalogue(spark, folder).cast())
 
 
 def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each actor's community of shared credits and its size."""
     return network.collaboration_components(Catalogue(spark, folder).cast())
 
 
 # Snapshots and the dashboard feed.
 
 def latest_snapshot_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each title's most recently landed version."""
     return snapshots.latest_snapshot_titles(Catalogue(spark, folder).raw("title_basics"))
 
 
@@ -338,20 +383,24 @@ def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
 # Further catalogue analyses.
 
 def actor_career_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Released films and first and last release year per actor."""
     cat = Catalogue(spark, folder)
     return analytics.actor_career_span(cat.cast(), cat.movies())
 
 
 def region_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Released films known per region, with their ratings and votes."""
     cat = Catalogue(spark, folder)
     return analytics.region_ratings(cat.raw("title_akas"), cat.movies())
 
 
 def snapshot_column_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys whose snapshot versions disagree, per raw table and column."""
     cat = Catalogue(spark, folder)
     return quality.snapshot_column_drift({t: cat.raw(t) for t in TABLES})
 
 
 def season_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Episodes, rated episodes, mean rating and votes per series season."""
     cat = Catalogue(spark, folder)
     return analytics.season_ratings(cat.movies(), cat.ratings(), cat.raw("title_episode"))
