@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenmart.operators.relational import hot_keys, salted_join
+from screenmart.operators.relational import hot_keys, salted_join, skew_safe_join
 from screenmart.workspace import cut_lineage
 
 
@@ -81,11 +81,11 @@ def bipartite_components(edges: DataFrame, nodes: DataFrame, left: str, right: s
         spread = salted_join(edges, right_labels, right, hot_right).groupBy(left).agg(
             F.min("label").alias("label")
         )
-        jumped = spread.alias("node").join(
-            spread.alias("target"), F.col("node.label") == F.col(f"target.{left}")
-        ).select(
-            F.col(f"node.{left}").alias(left),
-            F.least(F.col("node.label"), F.col("target.label")).alias("label"),
+        spread = cut_lineage(spread)
+        # Once labels converge, one label can be that of most nodes.
+        targets = spread.select(F.col(left).alias("label"), F.col("label").alias("_next"))
+        jumped = skew_safe_join(spread, targets, "label").select(
+            left, F.least("label", "_next").alias("label")
         )
         updated = cut_lineage(jumped)
         changed = (

@@ -151,72 +151,61 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str = "position") -
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when a count proves it holds at most ``max_rows`` rows.
-
-    Beyond the bound the plain DataFrame is returned and the join shuffles,
-    with adaptive execution free to split skewed partitions.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-# A join key with more rows than this on the large side of a join is a hot key.
-HOT_KEY_ROWS = 1_000_000
-# Hot keys are split over this many salt values, each joined by its own task.
-SALTS = 32
-# Above this many hot keys the list is not shipped to the tasks; the plain join runs.
-MAX_HOT_KEYS = 100_000
+# A join key is hot when it holds more than this share of the large side's rows, which at most
+# 10,000 keys can, and more than HOT_KEY_ROWS rows, which one task joins with ease.
+HOT_KEY_SHARE = 1e-4
+HOT_KEY_ROWS = 1_000
 
 
-def hot_keys(large: DataFrame, key: str, hot_rows: int | None = None) -> list | None:
-    """Keys with more than ``hot_rows`` rows in ``large`` (default ``HOT_KEY_ROWS``).
+def hot_keys(large: DataFrame, key: str, hot_rows: int | None = None) -> list[tuple]:
+    """The hot keys of ``large``, each with the number of join tasks its rows deserve.
 
-    One counting pass with partial aggregation.  Returns None when more than
-    ``MAX_HOT_KEYS`` keys are hot, so the list shipped to tasks stays bounded.
+    One counting pass with partial aggregation.  A key is hot above the larger
+    of ``hot_rows`` (default ``HOT_KEY_ROWS``) and ``HOT_KEY_SHARE`` of all
+    rows, and gets one task for every so many of its rows.  Their number is
+    bounded by the share, whatever the size of ``large``.
     """
     hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
-    counts = large.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot_rows_df = counts.where((F.col("_rows") > hot_rows) & F.col(key).isNotNull())
-    hot = [r[0] for r in hot_rows_df.select(key).limit(MAX_HOT_KEYS + 1).collect()]
-    return None if len(hot) > MAX_HOT_KEYS else hot
+    limit = max(hot_rows, large.count() * HOT_KEY_SHARE)
+    counts = large.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") > limit).select(key, F.ceil(F.col("_rows") / limit))
+    return [tuple(row) for row in hot.collect()]
 
 
 def salted_join(
-    large: DataFrame, small: DataFrame, key: str, hot: list | None, how: str = "inner",
-    salts: int | None = None,
+    large: DataFrame, small: DataFrame, key: str, hot: list[tuple], how: str = "inner"
 ) -> DataFrame:
-    """Equi-join on ``key`` with the ``hot`` keys' rows spread over ``salts`` join tasks.
+    """Equi-join on ``key`` with each ``hot`` key's rows spread over its number of join tasks.
 
-    ``small`` holds at most one row per key.  Rows of a hot key in ``large``
-    get a random salt in ``[0, salts)``; the key's row in ``small`` is copied
-    once per salt; all other keys keep salt 0.  ``how`` is the join type seen
-    from ``large`` (inner, left, left_semi, left_anti).  With no hot keys
-    this is the plain equi-join.
+    ``small`` holds at most one row per key.  A hot key's rows in ``large`` get
+    a salt from a hash of their columns, so a repeated task deals them out the
+    same way; the key's row in ``small`` is copied once per salt; all other
+    keys keep salt 0.  ``how`` is the join type seen from ``large`` (inner,
+    left, left_semi, left_anti).  With no hot keys this is the plain equi-join.
     """
     if not hot:
         return large.join(small, key, how)
-    salts = SALTS if salts is None else salts
-    is_hot = F.col(key).isin(hot)
-    salted_large = large.withColumn(
-        "_salt", F.when(is_hot, (F.rand(17) * salts).cast("int")).otherwise(F.lit(0))
+    kind = large.schema[key].dataType.simpleString()
+    salts = F.broadcast(large.sparkSession.createDataFrame(hot, f"{key} {kind}, _salts bigint"))
+    n = F.coalesce(F.col("_salts"), F.lit(1))
+    salted_large = large.join(salts, key, "left").select(
+        *[F.col(c) for c in large.columns], F.pmod(F.xxhash64(*large.columns), n).alias("_salt")
     )
-    salted_small = small.withColumn(
-        "_salt",
-        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+    salted_small = small.join(salts, key, "left").select(
+        *[F.col(c) for c in small.columns], F.explode(F.sequence(F.lit(0), n - 1)).alias("_salt")
     )
     return salted_large.join(salted_small, [key, "_salt"], how).drop("_salt")
 
 
 def skew_safe_join(
-    large: DataFrame, small: DataFrame, key: str, how: str = "inner",
-    hot_rows: int | None = None, salts: int | None = None,
+    large: DataFrame, small: DataFrame, key: str, how: str = "inner", hot_rows: int | None = None
 ) -> DataFrame:
     """Join ``large`` to ``small`` (at most one row per key) without a hot key's rows in one task.
 
-    Finds the keys of ``large`` above ``hot_rows`` rows (:func:`hot_keys`)
-    and salts them (:func:`salted_join`), so one key holding a large share of
-    the rows is joined by many tasks.  Spark's adaptive skew-join splitting
-    cannot do this when ``small`` comes out of a dedup or aggregation that is
-    already partitioned by the key, which is the usual shape here.
+    Finds the hot keys of ``large`` (:func:`hot_keys`) and salts them
+    (:func:`salted_join`), so one key holding a large share of the rows is
+    joined by many tasks.  Spark's adaptive skew-join splitting cannot do this
+    when ``small`` comes out of a dedup or aggregation that is already
+    partitioned by the key, which is the usual shape here.
     """
-    return salted_join(large, small, key, hot_keys(large, key, hot_rows), how, salts)
+    return salted_join(large, small, key, hot_keys(large, key, hot_rows), how)

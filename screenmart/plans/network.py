@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenmart.operators.graph import bipartite_components, bipartite_distances
-from screenmart.operators.relational import top_k
+from screenmart.operators.relational import skew_safe_join, top_k
 from screenmart.workspace import cut_lineage
 
 
@@ -36,4 +36,4 @@ def collaboration_components(staged_cast: DataFrame) -> DataFrame:
         bipartite_components(credit_edges(staged_cast), people, "nconst", "tconst")
     )
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return components.join(sizes, "component").select("nconst", "component", "component_size")
+    return skew_safe_join(components, sizes, "component").select("nconst", "component", "component_size")

@@ -11,22 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenmart.operators.relational import ascending_all, broadcast_if_small, keep_first
+from screenmart.operators.relational import ascending_all, keep_first, skew_safe_join
 
 # Part files written by Spark are named part-<task>-<write id>...; the id is shared by one write.
 WRITE_ID = r"^part-[0-9]+-([0-9a-fA-F-]{36})"
 
-# Up to this many distinct writes (landings) are broadcast back to the rows.
-MAX_BROADCAST_WRITES = 100_000
-
 
 def with_load_time(df: DataFrame, out: str = "loaded_at") -> DataFrame:
     """The rows of a file-based table with the load time of the landing each came from.
 
     A landing's load time is the earliest modification time of its files.
     Files not named by a Spark write count as landings of their own.  The
-    per-landing table (one row per write) is broadcast back behind a size
-    check, since one landing can hold a large share of all rows.
+    rows of a large landing are spread over several join tasks.
     """
     file_name = F.col("_metadata.file_name")
     tagged = df.select(
@@ -35,7 +31,7 @@ def with_load_time(df: DataFrame, out: str = "loaded_at") -> DataFrame:
         F.col("_metadata.file_modification_time").alias("_file_time"),
     )
     landings = tagged.groupBy("_write").agg(F.min("_file_time").alias(out))
-    return tagged.join(broadcast_if_small(landings, MAX_BROADCAST_WRITES), "_write").drop(
+    return skew_safe_join(tagged, landings, "_write").drop(
         "_write", "_file_time"
     )
 

@@ -13,11 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from screenmart.operators.relational import broadcast_if_small
+from screenmart.operators.relational import skew_safe_join
 from screenmart.schemas import DUMP_SCHEMAS
 
-# Header lines are one per dump file; up to this many are broadcast to the data lines.
-MAX_BROADCAST_HEADERS = 100_000
 
 # Status names, in the order the checks apply.
 STATUSES = ("blank", "open_quote", "short", "long", "empty_key", "bad_number", "ok")
@@ -74,11 +72,11 @@ def classify_lines(dump_lines: DataFrame) -> DataFrame:
             ),
         ).alias("kinds"),
     )
-    # A file's lines share one (dataset, shard) key, so a shuffle join would put a
-    # whole file in one task; the header table, one row per file, is broadcast instead
-    # whenever a count shows it is small.
-    data = lines.where(F.col("line_no") > 0).join(
-        broadcast_if_small(headers, MAX_BROADCAST_HEADERS), ["dataset", "shard"], "left"
+    # A file's lines share one key, and a file can hold most lines.
+    file = F.concat_ws("|", "dataset", "shard")
+    data = skew_safe_join(
+        lines.where(F.col("line_no") > 0).withColumn("_file", file),
+        headers.select(file.alias("_file"), "kinds"), "_file", "left",
     )
     fields = F.split("text", "\t", -1)
     expected = F.try_element_at(_expected_fields(), F.col("dataset"))

@@ -22,7 +22,7 @@ def test_salted_join_equals_plain_join(spark, how):
         [("hot", i) for i in range(300)] + [("cold", 1), (None, 2), ("lonely", 3)], "k string, v int"
     )
     small = spark.createDataFrame([("hot", "H"), ("cold", "C")], "k string, name string")
-    salted = relational.skew_safe_join(large, small, "k", how, hot_rows=50, salts=8)
+    salted = relational.skew_safe_join(large, small, "k", how, hot_rows=50)
     plain = large.join(small, "k", how)
     assert normalise(salted.collect()) == normalise(plain.select(*salted.columns).collect())
 
@@ -37,7 +37,7 @@ def test_salting_spreads_the_hot_key(spark):
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        salted = relational.skew_safe_join(large, small, "k", hot_rows=50, salts=8)
+        salted = relational.skew_safe_join(large, small, "k", hot_rows=50)
         assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
         per_task = salted.rdd.glom().map(len).collect()
     finally:
