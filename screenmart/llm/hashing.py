@@ -66,6 +66,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def fold_bytes(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z as a-z."""
+    fold = np.arange(256, dtype=np.uint8)
+    fold[65:91] += 32
+    return fold[data]
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the words before each row (one entry more than rows)."""
     inside = np.zeros(len(data) + 2, dtype=bool)
@@ -79,6 +86,13 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return first, np.flatnonzero(ends) + 1, np.searchsorted(first, offsets)
 
 
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Prefix sums from which inverse powers of the base give the hash of any run of bytes."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_byte_values(False)[data] * powers(BYTE_BASE, len(data))[0][: len(data)], out=sums[1:])
+    return sums
+
+
 def word_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray, fold_case: bool = False) -> np.ndarray:
     """One hash per word; ``fold_case`` reads A-Z as a-z."""
     out = np.empty(len(first), dtype=np.uint64)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenmart.llm import chat, mixing, near_documents, near_vectors, nearest, packing, quality
+from screenmart.llm import chat, likelihood, mixing, near_documents, near_vectors, nearest, packing, quality
 from screenmart.tables import read_lake_table
 
 # Documents with a score of at least this count as good.
@@ -89,3 +89,10 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_documents.link_documents(read_lake_table(spark, folder, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a lattice model of the documents outside one fold."""
+    held_out = fold("doc_id", 7) == 2
+    scored = likelihood.score_texts(read_lake_table(spark, folder, "documents"), ~held_out, tokenizer_file())
+    return scored.withColumn("held_out", held_out)
