@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenmart.llm import chat, likelihood, mixing, near_documents, near_vectors, nearest, packing, quality
+from screenmart.llm import chat, likelihood, mixing, near_documents, near_vectors, nearest, packing, passages, quality
 from screenmart.tables import read_lake_table
 
 # Documents with a score of at least this count as good.
@@ -96,3 +96,9 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold("doc_id", 7) == 2
     scored = likelihood.score_texts(read_lake_table(spark, folder, "documents"), ~held_out, tokenizer_file())
     return scored.withColumn("held_out", held_out)
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat earlier documents, and a digest of the others."""
+    cleaned = passages.remove_repeats(read_lake_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
