@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenmart.llm import chat, likelihood, mixing, near_documents, near_vectors, nearest, packing, passages, quality
+from screenmart.llm import chat, likelihood, mixing, near_documents, near_vectors, nearest, packing, passages, privacy, quality
 from screenmart.tables import read_lake_table
 
 # Documents with a score of at least this count as good.
@@ -102,3 +102,20 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document repeat earlier documents, and a digest of the others."""
     cleaned = passages.remove_repeats(read_lake_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data or terms that give it away."""
+    found = privacy.find_private(read_lake_table(spark, folder, "documents"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s.kind != "term")
+    return found.select(
+        "doc_id", *[count(k) for k in privacy.KINDS], F.sha2(joined(base), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
