@@ -39,8 +39,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Model:
     """The discriminant of all labelled documents outside the held-out fold."""
     known = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    learned = docs.where(fold("doc_id", 4) != 2).select("doc_id", "text").join(known, "doc_id")
-    return quality.fit(learned)
+    return quality.fit(docs.where(fold("doc_id", 4) != 2), known)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,11 +93,13 @@ class Model:
         return offset - 0.5 * (distance * distance).sum(axis=0)
 
 
-def fit(labelled: DataFrame, shrinkage: float = 0.5) -> Model:
-    """The discriminant of texts (``text``) with a 0/1 ``quality``; other labels are left out.
+def fit(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.5) -> Model:
+    """The discriminant of ``docs`` (``doc_id``, ``text``) that have a 0/1 ``quality`` in ``labels``.
 
+    ``labels`` holds a doc_id once; other values than 0 and 1 are left out.
     ``shrinkage`` is the weight of the pooled covariance in each class's own.
-    Only sums come to the driver: about forty numbers a class.
+    Texts are measured where they are read and only their statistics meet the
+    labels; only sums come to the driver, about forty numbers a class.
     """
     k = len(STATISTICS)
 
@@ -106,11 +108,15 @@ def fit(labelled: DataFrame, shrinkage: float = 0.5) -> Model:
             for part in text_slices(batch, "text"):
                 x = statistics(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("quality"), *map(pa.array, x.T)], ["quality", *STATISTICS]
+                    [part.column("doc_id"), *map(pa.array, x.T)], ["doc_id", *STATISTICS]
                 )
 
-    known = labelled.where(F.col("quality").isin(0, 1)).select(F.col("quality").cast("int"), "text")
-    measured = known.mapInArrow(measure, "quality int, " + ", ".join(f"{s} double" for s in STATISTICS))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    measured = docs.select("doc_id", "text").mapInArrow(
+        measure, f"doc_id {kind}, " + ", ".join(f"{s} double" for s in STATISTICS)
+    )
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
+    measured = measured.join(known, "doc_id")
     cells = [(i, j) for i in range(k) for j in range(i, k)]
     sums = measured.groupBy("quality").agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(s) for s in STATISTICS],
