@@ -135,8 +135,7 @@ def parse(template: str) -> list[tuple]:
         pieces.append(("print", match[1]) if match[1] is not None else ("tag", match[2].strip()))
         at = match.end()
     pieces.append(("text", template[at:]))
-    nodes, closer = block(iter(pieces), ())
-    return nodes
+    return block(iter(pieces), ())[0]
 
 
 def block(pieces, until: tuple[str, ...]) -> tuple[list[tuple], str]:
@@ -161,7 +160,8 @@ def block(pieces, until: tuple[str, ...]) -> tuple[list[tuple], str]:
             body, _ = block(pieces, ("endfor",))
             nodes.append(("for", name.strip(), Expression(listed).parse(), body))
         elif word == "if":
-            nodes.extend(branches(pieces, rest))
+            for node in branches(pieces, rest):
+                add_text(nodes, node[1]) if node[0] == "text" else nodes.append(node)
         elif word == "generation":
             body, _ = block(pieces, ("endgeneration",))
             nodes.append(("generation", body))

@@ -17,7 +17,8 @@ once.
 
 Upper-case A-Z count as lower case.  A text with fewer than five words is one
 sequence of all its words; a null text, or one without words, has an empty set
-and links with nothing.  Repeated rows are copies of one another.
+and links with nothing.  Repeated rows are copies of one another.  Rows with a null
+id are one document, which stands after all others.
 """
 
 from __future__ import annotations
@@ -261,4 +262,4 @@ def keep_one(docs: DataFrame, percent: int = 75) -> DataFrame:
     if again.isEmpty():
         return kept
     single = with_ids(kept, again, "doc_id", "left_anti")
-    return single.unionByName(kept.join(again, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+    return single.unionByName(with_ids(kept, again, "doc_id").dropDuplicates(["doc_id"]))

@@ -17,10 +17,12 @@ def with_ids(frame: DataFrame, ids: DataFrame, column: str, how: str = "left_sem
     """Rows of ``frame`` whose ``column`` is among ``ids`` (or not, by a left_anti join).
 
     A counted list of at most ``SENT_IDS`` ids goes to the rows, which then
-    stay where they are; a longer one is joined by a shuffle.
+    stay where they are; a longer one is joined by a shuffle.  Null is an id
+    like any other.
     """
     few = ids.limit(SENT_IDS + 1).count() <= SENT_IDS
-    return frame.join(F.broadcast(ids) if few else ids, column, how)
+    ids = ids.select(F.col(column).alias("_id"))
+    return frame.join(F.broadcast(ids) if few else ids, frame[column].eqNullSafe(F.col("_id")), how)
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
