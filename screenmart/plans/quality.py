@@ -194,12 +194,14 @@ def orphan_values(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_references(looked_up: DataFrame) -> DataFrame:
-    """References, orphans and distinct orphan values per referring column."""
-    return looked_up.groupBy("reference").agg(
+    """References, orphans and distinct orphan values of every referring column, zeros where it has none."""
+    names = looked_up.sparkSession.createDataFrame([(r[0],) for r in REFERENCES], "reference string")
+    counts = looked_up.groupBy("reference").agg(
         F.sum("n").cast("bigint").alias("n_refs"),
         F.coalesce(F.sum(F.when(~F.col("found"), F.col("n"))), F.lit(0)).cast("bigint").alias("n_orphans"),
         F.count_if(~F.col("found")).alias("n_orphan_keys"),
     )
+    return names.join(counts, "reference", "left").fillna(0)
 
 
 def known_for_resolved(name_basics: DataFrame, title_basics: DataFrame) -> DataFrame:

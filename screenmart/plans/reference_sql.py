@@ -385,10 +385,13 @@ known AS (
   SELECT DISTINCT 'title' AS kind, tconst AS value FROM title_basics WHERE tconst IS NOT NULL
   UNION ALL
   SELECT DISTINCT 'person', nconst FROM name_basics WHERE nconst IS NOT NULL)
-SELECT r.reference, count(*) AS n_refs, count(*) FILTER (WHERE k.value IS NULL) AS n_orphans,
+SELECT n.reference, count(r.value) AS n_refs,
+       count(r.value) FILTER (WHERE k.value IS NULL) AS n_orphans,
        count(DISTINCT CASE WHEN k.value IS NULL THEN r.value END) AS n_orphan_keys
-FROM refs r LEFT JOIN known k ON r.kind = k.kind AND r.value = k.value
-GROUP BY r.reference"""
+FROM (VALUES """ + ", ".join(f"('{r[0]}')" for r in _REFS) + """) AS n(reference)
+LEFT JOIN refs r ON r.reference = n.reference
+LEFT JOIN known k ON r.kind = k.kind AND r.value = k.value
+GROUP BY n.reference"""
 
 
 _EXPECTED_FIELDS = {"name.basics": 6, "title.akas": 8, "title.basics": 9, "title.crew": 3,

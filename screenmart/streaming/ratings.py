@@ -8,9 +8,9 @@ The target is copy-on-write and hash-bucketed by title key.  A batch
 rewrites only the buckets its keys fall in, writing them under
 ``<target>/versions/<batch>/bucket=<n>``, and then appends one row per
 rewritten bucket to the ``<target>/commits`` table.  The current table is
-each bucket's newest committed version.  A replayed batch finds its commit
-and is skipped, so a restart neither repeats nor loses a merge; a batch cut
-short before its commit is simply written again.
+each bucket's newest committed version.  Merging a batch twice changes nothing,
+so a restart may repeat one, and a second source with a checkpoint of its own can
+feed the same target; a batch cut short before its commit is written again.
 """
 
 from __future__ import annotations
@@ -89,18 +89,19 @@ def _staged_order():
     return [F.desc_nulls_last("number_of_votes"), F.desc_nulls_last("average_rating")]
 
 
-def merge_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, target: str, buckets: int = DEFAULT_BUCKETS
-) -> None:
+def merge_batch(spark: SparkSession, batch: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge one micro-batch of raw rating rows into the target by title key.
 
+    Merging a batch again changes nothing, so a repeated batch needs no notice,
+    and batches of several sources can feed one target.  Versions are numbered
+    by the target's own commits.
+
     The merge is clustered by bucket, so each rewritten bucket is written by
     one task as one file; buckets stay balanced because the target holds one
     row per title key.
     """
     versions = _current_versions(spark, target)
-    if versions and max(r.batch_id for r in versions) >= batch_id:
-        return
+    batch_id = max((r.batch_id for r in versions), default=-1) + 1
     batch = batch.persist()
     try:
         keyed = batch.withColumn("bucket", _bucket("tconst", buckets))
@@ -140,7 +141,7 @@ def keep_current_ratings(
     )
     query = (
         ratings.writeStream.foreachBatch(
-            lambda df, batch_id: merge_batch(spark, df, batch_id, target, buckets)
+            lambda df, _: merge_batch(spark, df, target, buckets)
         )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -33,6 +33,14 @@ def test_current_ratings_restart_adds_new_files_only(spark, tiny_dir, scratch):
     assert _same(result, ratings(raw))
 
 
+def test_a_second_source_feeds_the_same_target(spark, tiny_dir, scratch):
+    raw = spark.read.parquet(f"{tiny_dir}/title_ratings.parquet")
+    for number, rest in enumerate(["numVotes % 2 = 0", "numVotes % 2 = 1 OR numVotes IS NULL"]):
+        raw.where(rest).write.parquet(f"{scratch}/source{number}")
+        result = keep_current_ratings(spark, f"{scratch}/source{number}", f"{scratch}/target", f"{scratch}/ckpt{number}")
+    assert _same(result, ratings(raw))
+
+
 def test_cast_credits_stream_keeps_multiplicity(spark, odd_dir, scratch):
     raw = spark.read.parquet(f"{odd_dir}/title_principals.parquet")
     raw.repartition(3).write.parquet(f"{scratch}/incoming")
