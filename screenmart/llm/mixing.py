@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screenmart.operators.relational import number_rows
+from screenmart.operators.relational import number_rows, skew_safe_join
 from screenmart.workspace import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -70,16 +70,16 @@ def mix(
     sources = placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("place").alias("first"))
     sources = cut_lineage(sources)
     targets = source_targets(sources.select("source", "source_size"), list(weights), share, most)
-    plan = sources.select("source", "first").join(
-        targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))
-    ).select("_source", "first", "source_size", "target")
+    # A text key, so that the null source can be joined and a large source be dealt out over many tasks.
+    name = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("name")
+    plan = sources.select(name, "first", "source_size").join(targets.select(name, "target"), "name")
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
 
     def passed(documents: int) -> Column:
         return F.floor((F.col("place") - F.col("first") + documents) * each + offset)
 
-    return placed.join(plan, F.col("source").eqNullSafe(F.col("_source"))).select(
+    return skew_safe_join(placed.select("row", "size", "source", "place", name), plan, "name").select(
         "row", "size", "source_size", "target", (passed(1) - passed(0)).cast("int").alias("copies")
     )
 
