@@ -128,9 +128,7 @@ def top_rated_per_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_rated_per_genre(spark: SparkSession, folder: str) -> DataFrame:
     """The five best-rated released films of every genre."""
-    cat = Catalogue(spark, folder)
-    movies = cat.movies()
-    return reports.top_rated_per_genre(movies, cat.genres(movies))
+    return reports.top_rated_per_genre(Catalogue(spark, folder).movies())
 
 
 def decade_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +138,7 @@ def decade_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def limit_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """The first 100,000 staged actors in person-key order."""
-    return reports.limit_by_key(Catalogue(spark, folder).actors(sort=False))
+    return reports.limit_by_key(Catalogue(spark, folder).raw("name_basics"))
 
 
 def top_k_votes(spark: SparkSession, folder: str) -> DataFrame:

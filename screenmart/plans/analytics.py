@@ -224,14 +224,19 @@ def approx_cast_per_year(staged_cast: DataFrame, movies: DataFrame, rsd: float =
     """Per release year: exact distinct films and an estimate of distinct actors.
 
     The actor estimate is a HyperLogLog++ sketch with relative standard
-    deviation ``rsd``, merged map-side.
+    deviation ``rsd``, merged map-side.  Films are counted apart from it: an
+    exact distinct count in the same aggregation would keep a sketch per film.
     """
     films = _films(movies).where(F.col("start_year").isNotNull()).select("tconst", "start_year")
     pairs = _credit_pairs(staged_cast).select("nconst", "tconst")
-    return _pairs_join(staged_cast, pairs, films).groupBy("start_year").agg(
-        F.count_distinct("tconst").alias("n_films"),
-        F.approx_count_distinct("nconst", rsd).cast("double").alias("n_actors_est"),
+    actors = _pairs_join(staged_cast, pairs, films).groupBy("start_year").agg(
+        F.approx_count_distinct("nconst", rsd).cast("double").alias("n_actors_est")
     )
+    credited = staged_cast.where(F.col("nconst").isNotNull()).select("tconst").distinct()
+    counts = films.join(credited, "tconst", "left_semi").groupBy("start_year").agg(
+        F.count(F.lit(1)).alias("n_films")
+    )
+    return counts.join(actors, "start_year")
 
 
 def rating_history(title_ratings: DataFrame) -> DataFrame:
@@ -270,7 +275,9 @@ def akas_title_variety(title_akas: DataFrame) -> DataFrame:
     def named(c: str):
         return F.when(F.col(c) != MISSING, F.col(c))
 
-    return rows.select(
+    # Every snapshot repeats most rows; each is folded once.
+    distinct = rows.select("titleId", "ordering", "isOriginalTitle", "region", "language", "title").distinct()
+    return distinct.select(
         "titleId", "ordering", "isOriginalTitle",
         named("region").alias("region"), named("language").alias("language"),
         folded_name("title").alias("name"),

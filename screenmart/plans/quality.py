@@ -239,23 +239,20 @@ def column_drift(table: str, df: DataFrame, keys: list[str]) -> DataFrame:
     """Per non-key column: keys whose snapshot rows disagree on that column.
 
     One aggregation per key over whole rows: a column changes for a key when
-    its smallest and largest values differ, or when it is NULL in some rows
-    and set in others.  NaN equals NaN.
+    the smallest and largest hashes of its values differ; hashes, unlike texts,
+    are aggregated without sorting.  NULL is a value and NaN equals NaN.
     """
     columns = [c for c in df.columns if c not in keys]
     key_set = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     per_key = df.where(key_set).groupBy(*keys).agg(
         *[
-            (
-                (F.min(c) != F.max(c))
-                | ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1))))
-            ).alias(c)
+            (F.min(F.xxhash64(c)) != F.max(F.xxhash64(c))).alias(c)
             for c in columns
         ]
     )
     totals = per_key.agg(
         F.count(F.lit(1)).alias("n_keys"),
-        *[F.count_if(F.coalesce(F.col(c), F.lit(False))).alias(c) for c in columns],
+        *[F.count_if(F.col(c)).alias(c) for c in columns],
     )
     return totals.select(
         F.lit(table).alias("table_name"),

@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenmart.functions.columns import split_list
 from screenmart.operators.relational import first_rows, number_rows, top_k, top_k_per_group
+from screenmart.plans import staging
 
 FIRST_REPORTED_YEAR = 1923
 
@@ -72,12 +74,12 @@ def top_rated_per_year(
     )
 
 
-def top_rated_per_genre(movies: DataFrame, genres: DataFrame, k: int = 5, title_type: str = "movie") -> DataFrame:
+def top_rated_per_genre(movies: DataFrame, k: int = 5, title_type: str = "movie") -> DataFrame:
     """The ``k`` best-rated films of every genre element."""
     rated = _of_type(movies, title_type).where(F.col("average_rating").isNotNull())
-    candidates = (
-        genres.select("tconst", "genres_name").distinct()
-        .join(rated.select("tconst", "average_rating", "number_of_votes"), "tconst")
+    candidates = rated.select(
+        "tconst", "average_rating", "number_of_votes",
+        F.explode(F.array_distinct(split_list("genres"))).alias("genres_name"),
     )
     ranked = top_k_per_group(candidates, ["genres_name"], best_rated_order(), k)
     return ranked.select("genres_name", "rank", "tconst", "average_rating", "number_of_votes")
@@ -97,9 +99,17 @@ def decade_summary(movies: DataFrame, title_type: str = "movie") -> DataFrame:
     )
 
 
-def limit_by_key(staged_actors: DataFrame, n: int = 100_000) -> DataFrame:
-    """The first ``n`` staged actors in person-key order, NULL key first."""
-    return first_rows(staged_actors, n, [F.asc_nulls_first("nconst")])
+def limit_by_key(name_basics: DataFrame, n: int = 100_000) -> DataFrame:
+    """The first ``n`` staged actors in person-key order, NULL key first.
+
+    The ``n``-th key is found on the keys alone, so that only people up to it
+    are staged and sorted.
+    """
+    keys = staging.acting_people(name_basics).select("nconst").distinct()
+    last = number_rows(keys, [F.asc_nulls_first("nconst")]).where(F.col("position") == n).first()
+    if last is None:
+        return staging.actors(name_basics)
+    return staging.actors(name_basics.where(F.col("nconst").isNull() | (F.col("nconst") <= F.lit(last.nconst))))
 
 
 def top_k_votes(staged_ratings: DataFrame, k: int = 1000) -> DataFrame:

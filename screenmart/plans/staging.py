@@ -31,14 +31,18 @@ from screenmart.operators.relational import (
 STAGED_TITLE_TYPES = ("movie", "tvSeries")
 
 
+def acting_people(name_basics: DataFrame) -> DataFrame:
+    """Snapshot rows of people with an acting profession."""
+    return keep_containing(name_basics, "primaryProfession", "act")
+
+
 def actors(name_basics: DataFrame, sort: bool = True) -> DataFrame:
     """One row per person with an acting profession.
 
     The profession filter runs first (the substring 'act', case-sensitive), so a
     person appears when any snapshot row matches; then one whole row per key.
     """
-    acting = keep_containing(name_basics, "primaryProfession", "act")
-    one_per_person = keep_first(acting, ["nconst"])
+    one_per_person = keep_first(acting_people(name_basics), ["nconst"])
     staged = project(
         one_per_person,
         {

@@ -39,3 +39,14 @@ def test_fact_genres_needs_no_join_back(spark, tiny_dir):
 def test_title_facts_shuffle_each_side_once(spark, tiny_dir):
     plan = _plan(jobs.fact_movies(spark, tiny_dir))
     assert plan.count("Exchange hashpartitioning(tconst") == 2
+
+
+def test_best_rated_per_genre_reads_each_table_once(spark, tiny_dir):
+    plan = _plan(jobs.top_rated_per_genre(spark, tiny_dir))
+    assert plan.count("FileScan parquet") == 2
+
+
+def test_no_actor_sketch_is_kept_per_film(spark, tiny_dir):
+    plan = _plan(jobs.approx_cast_per_year(spark, tiny_dir))
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketches and all("keys=[start_year" in line and "tconst" not in line for line in sketches)
