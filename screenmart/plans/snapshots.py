@@ -4,6 +4,8 @@ The raw tables hold no column naming the snapshot a row came from, but the
 lake does: every landing is one Spark write, whose part files share the
 write's id in their names, so the earliest modification time among a
 write's files orders the snapshots.  Rows landed by the same write tie.
+This holds for landed files; those of the published folder carry the time of
+their promotion, so read the raw folder for the newest version.
 """
 
 from __future__ import annotations
