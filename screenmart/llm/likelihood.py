@@ -174,11 +174,14 @@ def score_texts(docs: DataFrame, trains: Column, tokenizer: str) -> DataFrame:
     rest = with_lattice(words.where(~common), tokenizer, scores)
     joined = parts.join(rest, "hash", "left")
     is_word = F.col("tokens").isNull()
-    of_word = (1 - stop) * (per_word * F.col("count") + (1 - seen_share) * F.exp("pieces"))
+    of_known = (1 - stop) * (per_word * F.col("count") + (1 - seen_share) * F.exp("pieces"))
+    # A long word's probability is too small for a double; its logarithm isn't.
+    of_unseen = (math.log((1 - stop) * (1 - seen_share)) + F.col("pieces")) / LN10
+    of_word = F.when(F.col("count") > 0, F.log10(of_known)).otherwise(of_unseen)
     return joined.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.sum("tokens").alias("n_tokens"),
         F.sum(F.when(is_word, (F.col("count") > 0).cast("bigint")).otherwise(F.col("known"))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         F.sum(F.when(is_word, F.log10((F.col("count") + 1) / (total + kinds + 1))).otherwise(F.col("base"))).alias("base_score"),
-        F.sum(F.when(is_word, F.log10(of_word)).otherwise(F.col("model"))).alias("score"),
+        F.sum(F.when(is_word, of_word).otherwise(F.col("model"))).alias("score"),
     ).drop("row")

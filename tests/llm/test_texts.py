@@ -106,6 +106,22 @@ def test_likelihoods_match_counts(docs, none):
     assert likelihood.score_texts(none, F.lit(True), TOKENIZER).count() == 0
 
 
+def test_a_long_unseen_word_costs_what_its_pieces_do(spark):
+    # Made up: one unspaced run of letters and digits that training never held.
+    pick = random.Random(3)
+    long = "".join(pick.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=900))
+    texts = [(1, "the rain"), (2, "the ox"), (3, long), (4, "")]
+    frame = spark.createDataFrame(texts, "doc_id bigint, text string")
+    scores = {r.doc_id: r.score for r in likelihood.score_texts(frame, F.col("doc_id") < 3, TOKENIZER).collect()}
+    words = spark.createDataFrame([(bytearray(w, "ascii"), 1) for w in ("the", "rain", "ox")], "word binary, count bigint")
+    lattice, data = Lattice(TOKENIZER), np.frombuffer(long.encode(), np.uint8)
+    lattice.scores = likelihood.fitted_scores(words, TOKENIZER, likelihood.ROUNDS)
+    pieces = lattice.log_probability(data, np.array([0]), np.array([len(data)]))[0]
+    # Two of the six training tokens are ends; one is added to both outcomes.
+    expected = (np.log(1 - 3 / 8) + np.log(likelihood.UNSEEN) + pieces) / np.log(10)
+    assert pieces < -745 and scores[3] - scores[4] == pytest.approx(expected)
+
+
 def test_lattice_sums_over_all_segmentations():
     lattice = Lattice(TOKENIZER)
     data = np.frombuffer(b"thinking", np.uint8)
