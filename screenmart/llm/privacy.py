@@ -7,9 +7,11 @@ share of the term's own occurrences that stand beside it, the term discloses
 ``1 - log(q) / log(p)`` of the entity's information.  Terms above a threshold
 are spans of their own, wherever they stand.
 
-A term needs independent evidence: the words around the entity must differ
-between its mentions, measured by their effective number, so that copies of one
-text, however many, are one piece of evidence.  Counts run over all documents.
+A term needs independent evidence: the text around the entity must differ
+between its mentions.  Different surroundings are counted, so copies of one
+text, however many, are one piece of evidence and take nothing from the others.
+They reach far enough to tell documents apart that end in the same signature.
+Counts run over all documents.
 
 A null text has no spans.  Repeated rows are treated alike.
 """
@@ -19,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from screenmart.llm.rows import with_ids
 from screenmart.workspace import cut_lineage
 
 # Possessive repeats never go back, so texts of any length are read in one pass.
@@ -30,6 +33,8 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}+(?![\x20-]?[0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TERM = r"[\p{L}][\p{L}'-]+"
+# Characters on either side of an entity whose terms are its context.
+AROUND = 600
 KINDS = ("email", "ip", "card", "phone")
 TAGS = {"email": "[email]", "ip": "[ip address]", "card": "[card number]", "phone": "[phone number]", "term": "[name]"}
 
@@ -77,24 +82,23 @@ def entity_spans(text: Column) -> Column:
 
 
 def company(text: Column, span: Column, near: int) -> Column:
-    """The entity, the words right before and after it, and the ``near`` terms on either side."""
-    reach = 24 * near
+    """The entity, a hash of the terms around it, and the ``near`` terms on either side."""
+    reach = max(AROUND, 24 * near)
     before = F.regexp_extract_all(F.substring(text, F.greatest(span.start - reach, F.lit(0)) + 1, F.least(span.start, F.lit(reach))), F.lit(TERM), F.lit(0))
     after = F.regexp_extract_all(F.substring(text, span.end + 1, F.lit(reach)), F.lit(TERM), F.lit(0))
-    before = F.slice(F.reverse(before), 1, near)
-    after = F.slice(after, 1, near)
+    beside = F.concat(F.slice(F.reverse(before), 1, near), F.slice(after, 1, near))
     return F.struct(
-        F.lower(span.value).alias("entity"), F.xxhash64(F.get(before, F.lit(0)), F.get(after, F.lit(0))).alias("context"),
-        F.array_distinct(F.concat(before, after)).alias("terms"),
+        F.lower(span.value).alias("entity"), F.xxhash64(before, after).alias("context"),
+        F.array_distinct(beside).alias("terms"),
     )
 
 
 def revealing_terms(docs: DataFrame, mentions: DataFrame, disclosed: float, evidence: float) -> DataFrame:
     """Terms (``term``) that disclose an entity, from ``mentions`` (entity, context, terms)."""
     beside = mentions.select("entity", "context", F.explode("terms").alias("term"))
-    by_context = beside.groupBy("entity", "term", "context").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    by_context = beside.groupBy("entity", "term", "context").agg(F.count(F.lit(1)).alias("n"))
     pairs = by_context.groupBy("entity", "term").agg(
-        F.sum("n").alias("together"), (F.pow(F.sum("n"), 2) / F.sum(F.col("n") * F.col("n"))).alias("contexts")
+        F.sum("n").alias("together"), F.count(F.lit(1)).alias("contexts")
     ).where(F.col("contexts") >= evidence)
     pairs = cut_lineage(pairs)
     if pairs.isEmpty():
@@ -102,9 +106,8 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, disclosed: float, evid
     total = mentions.count()
     entities = mentions.groupBy("entity").agg((F.count(F.lit(1)) / F.lit(total)).alias("p"))
     words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term"))
-    counts = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    # Counted before any shuffle, so that a common word is a few rows.
+    counts = with_ids(words.groupBy("term").agg(F.count(F.lit(1)).alias("n")), pairs.select("term").distinct(), "term")
     q = F.least(F.col("together") / F.col("n"), F.lit(1.0))
     share = F.when(F.col("p") < 1, 1 - F.log(q) / F.log("p")).otherwise(0.0)
     return pairs.join(entities, "entity").join(counts, "term").where(share >= disclosed).select("term").distinct()
@@ -118,8 +121,8 @@ def find_private(
     ``spans`` are (kind, start, end, value): the entities by kind and place,
     then revealing terms, whose kind is ``term``.  ``row`` is a hash of id and
     text.  A term is revealing when it discloses at least the share
-    ``disclosed`` of an entity and has stood within ``near`` terms of it in an
-    effective number of at least ``evidence`` different contexts.
+    ``disclosed`` of an entity and has stood within ``near`` terms of it in at
+    least ``evidence`` different contexts.
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = texts.withColumn("spans", entity_spans(F.col("text")))
@@ -132,7 +135,7 @@ def find_private(
     if terms.isEmpty():
         return found
     words = texts.select("row", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
-    held = words.join(terms, "term").groupBy("row").agg(F.collect_set("term").alias("terms"))
+    held = with_ids(words, terms, "term").groupBy("row").agg(F.collect_set("term").alias("terms"))
     pattern = F.concat(F.lit(r"(?<![\p{L}'-])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}'-])"))
     more = texts.join(held, "row").select("row", located(F.col("text"), pattern, "term").alias("more")).dropDuplicates(["row"])
     return found.join(more, "row", "left").select(

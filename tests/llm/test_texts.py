@@ -214,6 +214,17 @@ def test_terms_that_reveal_an_entity_are_generalised(spark, docs, none):
     assert privacy.sanitise(docs).columns == docs.columns and privacy.sanitise(none).count() == 0
 
 
+def test_copies_and_signatures_leave_a_term_its_evidence(spark):
+    # Made-up names and addresses: one text has many copies, and one signature ends different texts.
+    colours = ["red", "blue", "pink", "teal", "grey", "gold", "lime", "plum"]
+    texts = [f"{c} Quillfeather jo@mail.example {c} again" for c in colours] + [f"{colours[0]} Quillfeather jo@mail.example {colours[0]} again"] * 200
+    texts += [f"A {c} boat and a {c} house\nRegards, Fennimore\nfen@mail.example" for c in colours]
+    texts += [f"Regards, a boat and house again number {i} pat{i}@mail.example" for i in range(40)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {s.value for r in privacy.find_private(frame).collect() for s in r.spans if s.kind == "term"}
+    assert found == {"Quillfeather", "Fennimore"}
+
+
 def test_discriminant_tells_held_out_junk(spark, docs, none):
     # Made-up prose and junk: shouted, repeated or full of signs.
     pick = random.Random(9)
