@@ -32,7 +32,9 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 # A whole run of digits, single spaces or hyphens between them, with 13 to 19 digits.
 CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}+(?![\x20-]?[0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-TERM = r"[\p{L}][\p{L}'-]+"
+# Apostrophes and hyphens belong to a term between letters only, and a possessive ending doesn't.
+JOINT = r"(?!['’][sS](?!\p{L}))['’-]"
+TERM = rf"(?=\p{{L}}(?:{JOINT})?\p{{L}})\p{{L}}++(?:{JOINT}\p{{L}}++)*+"
 # Characters on either side of an entity whose terms are its context.
 AROUND = 600
 KINDS = ("email", "ip", "card", "phone")
@@ -136,7 +138,7 @@ def find_private(
         return found
     words = texts.select("row", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
     held = with_ids(words, terms, "term").groupBy("row").agg(F.collect_set("term").alias("terms"))
-    pattern = F.concat(F.lit(r"(?<![\p{L}'-])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}'-])"))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?<!\p{L}['’-])(?:"), F.array_join("terms", "|"), F.lit(rf")(?!(?:{JOINT})?\p{{L}})"))
     more = texts.join(held, "row").select("row", located(F.col("text"), pattern, "term").alias("more")).dropDuplicates(["row"])
     return found.join(more, "row", "left").select(
         "row", "doc_id", F.when(F.col("more").isNull(), F.col("spans")).otherwise(F.concat("spans", "more")).alias("spans")

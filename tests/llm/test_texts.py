@@ -214,6 +214,20 @@ def test_terms_that_reveal_an_entity_are_generalised(spark, docs, none):
     assert privacy.sanitise(docs).columns == docs.columns and privacy.sanitise(none).count() == 0
 
 
+def test_revealing_terms_go_in_quotes_and_possessive_forms(spark):
+    # Made up: one name beside one address, then alone in the forms that prose gives it.
+    after = ["stone", "tulip", "under", "violet", "water", "xylem", "yarrow", "zebra"]
+    texts = [f"{w} Quillfeather jo@mail.example {w} again" for w in after] * 8
+    texts += [f"{' '.join(after)} again number {i} pat{i}@mail.example" for i in range(200)]
+    forms = {
+        "Quillfeather's hat": "[name]'s hat", "Quillfeather’s hat": "[name]’s hat", "'Quillfeather said": "'[name] said",
+        "by 'Quillfeather'-": "by '[name]'-", "Quillfeather-Oak": "Quillfeather-Oak", "O'Quillfeather": "O'Quillfeather",
+    }
+    frame = spark.createDataFrame(list(enumerate([*texts, *forms, "x" * 40000, "x-" * 40000])), "doc_id bigint, text string")
+    clean = {r.doc_id: r.text for r in privacy.sanitise(frame).collect()}
+    assert [clean[len(texts) + i] for i in range(len(forms))] == list(forms.values())
+
+
 def test_copies_and_signatures_leave_a_term_its_evidence(spark):
     # Made-up names and addresses: one text has many copies, and one signature ends different texts.
     colours = ["red", "blue", "pink", "teal", "grey", "gold", "lime", "plum"]
