@@ -17,8 +17,9 @@ once.
 
 Upper-case A-Z count as lower case.  A text with fewer than five words is one
 sequence of all its words; a null text, or one without words, has an empty set
-and links with nothing.  Repeated rows are copies of one another.  Rows with a null
-id are one document, which stands after all others.
+and links with nothing.  Rows of the same id and text are copies of one another;
+different texts are different documents, also where their id is the same or
+null.  A null id stands after all others.
 """
 
 from __future__ import annotations
@@ -70,19 +71,19 @@ def prefix_length(size: int, percent: int) -> int:
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """node, n_shingles and the set's digest (null for an empty set) of every document."""
+    """id, row, n_shingles and the set's digest (null for an empty set) of every document."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 sets = shingle_sets(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("node"), pa.array(map(len, sets), pa.int64()),
+                    [part.column("id"), part.column("row"), pa.array(map(len, sets), pa.int64()),
                      pa.array((digest(s) if len(s) else None for s in sets), pa.int64())],
-                    ["node", "n_shingles", "set"],
+                    ["id", "row", "n_shingles", "set"],
                 )
 
-    return docs.mapInArrow(read, "node bigint, n_shingles bigint, set bigint")
+    return docs.mapInArrow(read, "id bigint, row bigint, n_shingles bigint, set bigint")
 
 
 def counted_tokens(docs: DataFrame, percent: int) -> DataFrame:
@@ -197,7 +198,7 @@ def compare(percent: int):
             common = overlaps(group["tokens"])
             size = np.diff(group["tokens"].combine_chunks().offsets.to_numpy())
             links = passed & (100 * common >= percent * (size[:, None] + size[None, :] - common))
-            node = group["node"].to_numpy()
+            node = group["set"].to_numpy()
             linked = links.any(axis=1)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(node[linked]), pa.array(node[roots(links)][linked])], ["node", "near"]
@@ -207,7 +208,7 @@ def compare(percent: int):
 
 
 def full_sets(docs: DataFrame) -> DataFrame:
-    """(set, node, tokens) with whole sets, sorted."""
+    """(set, tokens) with whole sets, sorted."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,49 +218,63 @@ def full_sets(docs: DataFrame) -> DataFrame:
                 tokens = pa.ListArray.from_arrays(
                     pa.array(bounds, pa.int32()), pa.array(np.concatenate(sets).view(np.int64))
                 )
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(map(digest, sets), pa.int64()), part.column("node"), tokens], ["set", "node", "tokens"]
-                )
+                yield pa.RecordBatch.from_arrays([pa.array(map(digest, sets), pa.int64()), tokens], ["set", "tokens"])
 
-    return docs.mapInArrow(read, "set bigint, node bigint, tokens array<bigint>")
+    return docs.select("text").mapInArrow(read, "set bigint, tokens array<bigint>")
 
 
-def link_documents(docs: DataFrame, percent: int = 75, tile: int = TILE) -> DataFrame:
-    """One row per row of ``docs`` (``doc_id``, ``text``): doc_id, n_shingles, component_id.
+def row_key() -> F.Column:
+    """A row's identity: a hash of its id and text."""
+    return F.xxhash64("doc_id", "text")
 
-    ``component_id`` is the smallest doc_id reachable by links.  A null id
-    stands after all others.
+
+def linked_rows(docs: DataFrame, percent: int, tile: int) -> DataFrame:
+    """id, row, n_shingles and ``first`` for every row of ``docs``.
+
+    ``first`` is the (id, row) of the component's first row.  Sets are what is
+    linked, so rows have only their texts in common, never their ids.
     """
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("node"), "text")
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("id"), row_key().alias("row"), "text")
     described = cut_lineage(describe(texts))
-    classes = described.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("node").alias("node"))
+    classes = described.where(F.col("set").isNotNull()).groupBy("set").agg(F.min(F.struct("id", "row")).alias("first"))
     prefixed = cut_lineage(prefixes(counted_tokens(docs, percent)))
     met = cut_lineage(tiles(prefixed, tile))
-    candidates = classes.join(met.select("set").distinct(), "set", "left_semi")
-    sets = full_sets(with_ids(texts, candidates.select("node").distinct(), "node"))
-    sets = sets.join(candidates, ["set", "node"], "left_semi").dropDuplicates(["set"])
+    candidates = classes.join(met.select("set").distinct(), "set", "left_semi").select("first.row")
+    sets = full_sets(with_ids(texts, candidates, "row")).dropDuplicates(["set"])
     gathered = met.join(sets.join(prefixed, "set"), "set").withColumn("tile", F.xxhash64("low", "high"))
-    gathered = gathered.drop("set", "low", "high").repartition("tile").sortWithinPartitions("tile", "node")
+    gathered = gathered.drop("low", "high").repartition("tile").sortWithinPartitions("tile", "set")
     edges = cut_lineage(gathered.mapInArrow(compare(percent), "node bigint, near bigint"))
-    groups = classes.join(components(edges), "node", "left").select(
-        "set", F.coalesce("component", "node").alias("component")
-    )
+    linked = cut_lineage(components(edges).withColumnRenamed("node", "set").join(classes, "set"))
+    least = linked.groupBy("component").agg(F.min("first").alias("least"))
+    least = skew_safe_join(linked.select("set", "component"), least, "component").select("set", "least")
+    groups = classes.join(least, "set", "left").select("set", F.coalesce("least", "first").alias("first"))
     return skew_safe_join(described, groups, "set", "left").select(
-        F.nullif("node", F.lit(NO_ID)).alias("doc_id"), "n_shingles",
-        F.nullif(F.coalesce("component", "node"), F.lit(NO_ID)).alias("component_id"),
+        "id", "row", "n_shingles", F.coalesce("first", F.struct("id", "row")).alias("first")
+    )
+
+
+def link_documents(docs: DataFrame, percent: int = 75, tile: int = TILE) -> DataFrame:
+    """One row per row of ``docs`` (``doc_id``, ``text``): doc_id, n_shingles, component_id.
+
+    ``component_id`` is the smallest doc_id reachable by links.  A null id
+    stands after all others.
+    """
+    return linked_rows(docs, percent, tile).select(
+        F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "n_shingles", F.nullif("first.id", F.lit(NO_ID)).alias("component_id")
     )
 
 
 def keep_one(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, that of the smallest id.
 
-    Rows that share a doc_id are one document, of which one row stays.
+    Of rows with the same id and text, one stays.
     """
-    linked = cut_lineage(link_documents(docs, percent))
-    gone = linked.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = with_ids(docs, gone, "doc_id", "left_anti")
-    again = linked.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("doc_id")
+    linked = cut_lineage(linked_rows(docs, percent, TILE))
+    keyed = docs.withColumn("_row", row_key())
+    gone = linked.where(F.col("row") != F.col("first.row")).select(F.col("row").alias("_row")).distinct()
+    kept = with_ids(keyed, gone, "_row", "left_anti")
+    again = linked.groupBy(F.col("row").alias("_row")).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("_row")
     if again.isEmpty():
-        return kept
-    single = with_ids(kept, again, "doc_id", "left_anti")
-    return single.unionByName(with_ids(kept, again, "doc_id").dropDuplicates(["doc_id"]))
+        return kept.drop("_row")
+    single = with_ids(kept, again, "_row", "left_anti")
+    return single.unionByName(with_ids(kept, again, "_row").dropDuplicates(["_row"])).drop("_row")

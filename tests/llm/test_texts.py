@@ -73,6 +73,17 @@ def test_near_documents_match_all_pairs(docs, none):
     assert near_documents.link_documents(none).count() == 0
 
 
+def test_texts_without_an_id_of_their_own_are_documents(spark):
+    pick = random.Random(8)
+    a, b, c, d, e = (" ".join(f"w{pick.randrange(9999)}" for _ in range(60)) for _ in range(5))
+    rows = [(1, a), (None, a + " more"), (None, b), (None, c), (None, c), (7, d), (7, e), (7, b + " more"), (None, None)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = Counter((r.doc_id, r.component_id) for r in near_documents.link_documents(frame).collect())
+    assert found == {(1, 1): 1, (None, 1): 1, (None, 7): 1, (None, None): 3, (7, 7): 3}
+    kept = Counter((r.doc_id, r.text) for r in near_documents.keep_one(frame).collect())
+    assert kept == Counter([(1, a), (None, c), (7, d), (7, e), (7, b + " more"), (None, None)])
+
+
 def test_repeated_windows_go(docs, none):
     words = {i: WORDS.findall(t or "") for i, t in made_texts()}
     order = sorted(words, key=lambda i: (i is None, i or 0))
