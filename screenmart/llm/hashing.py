@@ -21,6 +21,9 @@ WORD_BASE = 0xD6E8FEB86659FD93
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+# ASCII other than letters and digits, for words that punctuation ends too.
+NOT_ALNUM = np.zeros(256, dtype=bool)
+NOT_ALNUM[:128] = [not chr(code).isalnum() for code in range(128)]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -73,10 +76,15 @@ def fold_bytes(data: np.ndarray) -> np.ndarray:
     return fold[data]
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the words before each row (one entry more than rows)."""
+def word_bounds(
+    data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the words before each row (one entry more than rows).
+
+    ``between`` marks the bytes that stand between words.
+    """
     inside = np.zeros(len(data) + 2, dtype=bool)
-    np.logical_not(SPACE[data], out=inside[1:-1])
+    np.logical_not(between[data], out=inside[1:-1])
     starts = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     edges = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]

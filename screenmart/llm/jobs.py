@@ -1,8 +1,9 @@
 """Jobs over a folder of corpus tables: each takes a session and the folder and returns a DataFrame.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars),
-``labels`` (doc_id, quality), ``embeddings`` (vec_id, embedding, label) and
-``conversations`` (conv_id, turn, role, text), each as ``<name>.parquet``.
+``labels`` (doc_id, quality), ``embeddings`` (vec_id, embedding, label),
+``conversations`` (conv_id, turn, role, text) and ``benchmark`` (item_id,
+text), each as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenmart.llm import chat, likelihood, mixing, near_documents, near_vectors, nearest, packing, passages, privacy, quality
+from screenmart.llm import chat, lexical, likelihood, mixing, near_documents, near_vectors, nearest, packing, passages, privacy, quality
 from screenmart.tables import read_lake_table
 
 # Documents with a score of at least this count as good.
@@ -118,3 +119,8 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[count(k) for k in privacy.KINDS], F.sha2(joined(base), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
     )
+
+
+def documents_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match every benchmark item best, to see what a test leaks into the corpus."""
+    return lexical.search(read_lake_table(spark, folder, "documents"), read_lake_table(spark, folder, "benchmark"), k=50)
