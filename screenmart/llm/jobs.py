@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenmart.llm import chat, lexical, likelihood, mixing, near_documents, near_vectors, nearest, packing, passages, privacy, quality
+from screenmart.llm import chat, lexical, likelihood, mixing, near_documents, near_vectors, nearest, packing, passages, privacy, quality, turn_trie
 from screenmart.tables import read_lake_table
 
 # Documents with a score of at least this count as good.
@@ -124,3 +124,9 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
 def documents_per_item(spark: SparkSession, folder: str) -> DataFrame:
     """The fifty documents that match every benchmark item best, to see what a test leaks into the corpus."""
     return lexical.search(read_lake_table(spark, folder, "documents"), read_lake_table(spark, folder, "benchmark"), k=50)
+
+
+def conversation_openings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every opening that conversations share, with what reading it once for all of them saves."""
+    turns = turn_trie.conversation_turns(read_lake_table(spark, folder, "conversations"))
+    return turn_trie.prefix_trie(turns)
