@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenmart.llm import chat, lexical, likelihood, mixing, near_documents, near_vectors, nearest, packing, passages, privacy, quality, turn_trie
+from screenmart.llm import chat, lexical, licenses, likelihood, mixing, near_documents, near_vectors, nearest, packing, passages, privacy, quality, turn_trie
 from screenmart.tables import read_lake_table
 
 # Documents with a score of at least this count as good.
@@ -130,3 +130,20 @@ def conversation_openings(spark: SparkSession, folder: str) -> DataFrame:
     """Every opening that conversations share, with what reading it once for all of them saves."""
     turns = turn_trie.conversation_turns(read_lake_table(spark, folder, "conversations"))
     return turn_trie.prefix_trie(turns)
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences every document names or quotes, where its first and last phrase stand, and how sure that is."""
+    found = licenses.find_licenses(read_lake_table(spark, folder, "documents"))
+    phrases = F.filter("spans", lambda s: s.phrase)
+    starts = F.transform(phrases, lambda s: s.start)
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s.label))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s.share)), F.lit(0.0)).alias("score"),
+    )
