@@ -31,14 +31,16 @@ SIGN[list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{}~")] = True
 # Words of letters alone that are the same in every Unicode normal form that composes.
 PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 MARK = "\x01"
-# Distinct words whose ids a Python worker keeps; beyond that it starts afresh.
-CACHED_WORDS = 2_000_000
+# Bytes of words and ids that a tokenizer remembers; beyond that it starts afresh.
+CACHED_BYTES = 64 << 20
+# Words that are encoded in one call, which needs about a kilobyte for each.
+ENCODED_WORDS = 5_000
 
 
 class WordTokenizer:
     """Ids of whole texts by a public tokenizer whose result is that of its words, one after another.
 
-    Equal words of a batch are encoded once, and their ids remembered; that is
+    Equal words of a batch are encoded once, and their ids remembered up to a size; that is
     several times faster than encoding whole texts and gives the same ids for
     a vocabulary that drops white space and folds case.
     """
@@ -57,10 +59,13 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.start = np.zeros(1 << 16, np.int64)
-        self.size = np.zeros(1 << 16, np.int64)
-        self.pool, self.used = np.zeros(1 << 18, np.uint32), 0
+        # Hashes of known words, rising, with the place and number of their ids in one pool.
+        self.known = np.zeros(0, np.uint64)
+        self.start, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.pool, self.used = np.zeros(1 << 16, np.uint32), 0
+
+    def cached_bytes(self) -> int:
+        return self.known.nbytes + self.start.nbytes + self.size.nbytes + self.pool.nbytes
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and each text's offsets in them."""
@@ -68,53 +73,58 @@ class WordTokenizer:
         first, last, _ = word_bounds(data, offsets)
         # Words end and begin anew between an ASCII letter and a sign.
         cut = np.flatnonzero(LETTER[data[:-1]] & SIGN[data[1:]]) + 1
-        cut = np.setdiff1d(cut, first, assume_unique=True)
-        first, last = np.union1d(first, cut), np.union1d(last, cut)
+        first, last = merged(first, cut, len(data)), merged(last, cut, len(data))
         raw = data.tobytes()
         hashes, sample, place = np.unique(
             word_hashes(data, first, last, fold_case=b"<|" not in raw), return_index=True, return_inverse=True
         )
-        if len(self.known) > CACHED_WORDS:
+        if self.cached_bytes() > CACHED_BYTES:
             self.forget()
-        keys = hashes.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
-            self.learn([keys[i] for i in new], [raw[first[j] : last[j]].decode() for j in sample[new]])
-        entry = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[place]
+        new = ~np.isin(hashes, self.known, assume_unique=True, kind="sort")
+        if new.any():
+            self.learn(hashes[new], [raw[first[j] : last[j]].decode() for j in sample[new]])
+        entry = np.searchsorted(self.known, hashes)[place]
         size = self.size[entry]
         ends = np.cumsum(size)
         total = int(ends[-1]) if len(ends) else 0
         ids = self.pool[np.repeat(self.start[entry] - ends + size, size) + np.arange(total)]
         return ids, np.concatenate([[0], ends])[np.searchsorted(first, offsets)]
 
-    def learn(self, keys: list[int], words: list[str]) -> None:
-        plain = [PLAIN(word) is not None for word in words]
-        easy = [(key, word.lower()) for key, word, p in zip(keys, words, plain) if p]
-        hard = [(key, word) for key, word, p in zip(keys, words, plain) if not p]
+    def learn(self, keys: np.ndarray, words: list[str]) -> None:
+        plain = np.fromiter((PLAIN(word) is not None for word in words), bool, len(words))
+        easy, hard = ([words[i] for i in np.flatnonzero(kind)] for kind in (plain, ~plain))
         if easy:
-            text = f" {MARK} ".join(word for _, word in easy) + f" {MARK}"
-            ids = np.array(self.plain.encode(text, add_special_tokens=False).ids, np.uint32)
+            parts = []
+            for at in range(0, len(easy), ENCODED_WORDS):
+                text = f" {MARK} ".join(easy[at : at + ENCODED_WORDS]).lower() + f" {MARK}"
+                parts.append(np.array(self.plain.encode(text, add_special_tokens=False).ids, np.uint32))
+            ids = np.concatenate(parts)
             ends = np.flatnonzero(ids == self.mark)
-            self.store([key for key, _ in easy], ids, np.append(0, ends[:-1] + 1), np.diff(ends, prepend=-1) - 1)
+            self.store(keys[plain], ids, np.append(0, ends[:-1] + 1), np.diff(ends, prepend=-1) - 1)
         if hard:
-            rows = [e.ids for e in self.tokenizer.encode_batch_fast([w for _, w in hard], add_special_tokens=False)]
+            rows = [e.ids for e in self.tokenizer.encode_batch_fast(hard, add_special_tokens=False)]
             size = np.fromiter(map(len, rows), np.int64, len(rows))
             ids = np.fromiter((i for row in rows for i in row), np.uint32, int(size.sum()))
-            self.store([key for key, _ in hard], ids, np.cumsum(size) - size, size)
-
-    def store(self, keys: list[int], ids: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
-        at, count = len(self.known), len(keys)
-        while at + count > len(self.start):
-            self.start, self.size = np.tile(self.start, 2), np.tile(self.size, 2)
-        while self.used + len(ids) > len(self.pool):
-            self.pool = np.tile(self.pool, 2)
-        self.known.update(zip(keys, range(at, at + count)))
-        self.start[at : at + count] = self.used + start
-        self.size[at : at + count] = size
+            self.store(keys[~plain], ids, np.cumsum(size) - size, size)
+
+    def store(self, keys: np.ndarray, ids: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
+        if self.used + len(ids) > len(self.pool):
+            self.pool = np.append(self.pool[: self.used], np.zeros(max(self.used, len(ids)), np.uint32))
         self.pool[self.used : self.used + len(ids)] = ids
+        place = np.searchsorted(self.known, keys)
+        self.known = np.insert(self.known, place, keys)
+        self.start = np.insert(self.start, place, self.used + start)
+        self.size = np.insert(self.size, place, size)
         self.used += len(ids)
 
 
+def merged(places: np.ndarray, more: np.ndarray, size: int) -> np.ndarray:
+    """Places from 0 to ``size`` that are in either list, rising."""
+    marked = np.zeros(size + 1, bool)
+    marked[places] = marked[more] = True
+    return np.flatnonzero(marked)
+
+
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
@@ -141,6 +151,8 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id: int = 1)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokenizer(tokenizer)
+        # A worker that Spark uses again keeps the tokenizer, not the words of this task.
+        encoder.forget()
         for batch in batches:
             for part in text_slices(batch, "text", 2 << 20):
                 ids, bounds = encoder.encode(part.column("text"))
@@ -160,6 +172,7 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id: int = 1)
                      pa.array(length, pa.int64()), pa.array(total, pa.int64()), pa.array(pieces, pa.binary())],
                     ["doc_id", "start", "length", "doc_tokens", "token_ids"],
                 )
+        encoder.forget()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, start bigint, length bigint, doc_tokens bigint, token_ids binary"
