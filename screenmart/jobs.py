@@ -368,8 +368,19 @@ def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
 # Snapshots and the dashboard feed.
 
 def latest_snapshot_titles(spark: SparkSession, folder: str) -> DataFrame:
-    """Each title's most recently landed version."""
-    return snapshots.latest_snapshot_titles(Catalogue(spark, folder).raw("title_basics"))
+    """Each title's version in the newest dated dump that lists it."""
+    return snapshots.latest_snapshot_titles(Catalogue(spark, folder).raw("title_snapshots"))
+
+
+def title_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which values every title held from which dated dump up to which."""
+    return snapshots.title_history(Catalogue(spark, folder).raw("title_snapshots"))
+
+
+def trending_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten titles of every dated dump that gained the most votes since the one before."""
+    cat = Catalogue(spark, folder)
+    return snapshots.trending_titles(cat.raw("rating_snapshots"), cat.raw("title_snapshots"))
 
 
 def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
