@@ -18,6 +18,7 @@ from screenmart.plans import (
     dashboard,
     facts,
     network,
+    people,
     pipeline,
     quality,
     reports,
@@ -413,3 +414,20 @@ def season_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Episodes, rated episodes, mean rating and votes per series season."""
     cat = Catalogue(spark, folder)
     return analytics.season_ratings(cat.movies(), cat.ratings(), cat.raw("title_episode"))
+
+
+def people_alive_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """People alive, born and dead in every year from 1923 to the report year."""
+    return people.people_alive_per_year(Catalogue(spark, folder).raw("name_basics"), since=1923, until=REPORT_YEAR)
+
+
+def character_portrayals(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Actors and titles per character; credits with unreadable characters go to a quarantine table, whole."""
+    readable, unreadable = people.listed_characters(Catalogue(spark, folder).raw("title_principals"))
+    unreadable.write.mode("overwrite").parquet(quarantine_path or scratch_dir(spark, "unreadable-characters"))
+    return people.character_portrayals(readable)
+
+
+def related_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """For every title, the ten titles that most of its people are known for as well."""
+    return people.related_titles(known_for_resolved(spark, folder).where("title_exists"))
