@@ -2,7 +2,7 @@
 
 Layout under a lake root::
 
-    raw/<table>/                   every landed snapshot, appended
+    raw/<table>/                   every landed snapshot, appended; named ones in a folder each
     published/<table>/             rows promoted from raw, written by a file-stream sink
     published/_progress/<table>/   the promotion's checkpoint
 
@@ -45,30 +45,54 @@ def write_parquet(df: DataFrame, path: str, files: int | None = None) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def land(df: DataFrame, lake: str, dataset: str) -> str:
-    """Append one snapshot of a dataset to its raw folder; earlier snapshots stay.
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ended well, by the mark that Spark leaves then."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
 
-    Every partition writes its own file straight from the executors.
+
+def land_once(df: DataFrame, path: str) -> bool:
+    """Write a snapshot to a folder of its own, unless it is there; False if it was.
+
+    What a write left that did not end well is replaced.
+    """
+    if is_complete(df.sparkSession, path):
+        return False
+    df.write.mode("overwrite").parquet(path)
+    return True
+
+
+def land(df: DataFrame, lake: str, dataset: str, snapshot: str | None = None) -> str:
+    """Add one snapshot of a dataset to its raw folder; earlier snapshots stay.
+
+    Every partition writes its own file straight from the executors.  A named
+    snapshot lands once, however often it is landed; one without a name is
+    appended each time.
     """
     path = raw_path(lake, dataset)
-    df.write.mode("append").parquet(path)
+    if snapshot is None:
+        df.write.mode("append").parquet(path)
+    else:
+        land_once(df, f"{path}/{snapshot}")
     return path
 
 
 def ingest(
-    spark: SparkSession, dataset: str, source: str | list[str], lake: str, spread: int | None = None
+    spark: SparkSession, dataset: str, source: str | list[str], lake: str, spread: int | None = None,
+    snapshot: str | None = None,
 ) -> str:
     """Read one snapshot's dump files with the dataset's fixed schema and land it.
 
     A gzip file cannot be split, so each file is read by one task however
     large it is.  When a few files hold most of the rows, ``spread`` deals
     the rows out round-robin over that many partitions right after reading,
-    so parsing output, landing and all later work run in parallel.
+    so parsing output, landing and all later work run in parallel.  ``snapshot``
+    names the landing; see :func:`land`.
     """
     rows = read_tsv(spark, source, schema_of(dataset))
     if spread is not None:
         rows = rows.repartition(spread)
-    return land(rows, lake, dataset)
+    return land(rows, lake, dataset, snapshot)
 
 
 def start_promotion(
@@ -85,6 +109,7 @@ def start_promotion(
     stream = (
         spark.readStream.schema(schema_of(dataset))
         .option("maxFilesPerTrigger", max_files_per_batch)
+        .option("recursiveFileLookup", True)
         .parquet(raw_path(lake, dataset))
     )
     query = (
@@ -110,8 +135,10 @@ def promote_all(spark: SparkSession, lake: str, datasets) -> dict[str, str]:
     return {d: published_path(lake, d) for d in datasets}
 
 
-def ingest_all(spark: SparkSession, sources: dict[str, str], lake: str) -> dict[str, str]:
+def ingest_all(
+    spark: SparkSession, sources: dict[str, str], lake: str, snapshot: str | None = None
+) -> dict[str, str]:
     """Ingest several datasets' dump files; their Spark jobs are submitted concurrently."""
     with ThreadPoolExecutor(max_workers=max(1, len(sources))) as pool:
-        landed = {d: pool.submit(ingest, spark, d, src, lake) for d, src in sources.items()}
+        landed = {d: pool.submit(ingest, spark, d, src, lake, None, snapshot) for d, src in sources.items()}
         return {d: future.result() for d, future in landed.items()}

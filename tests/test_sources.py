@@ -176,3 +176,14 @@ def test_publish_raw_tables_reads_every_row_through_the_catalog(spark, odd_dir):
         df = spark.read.parquet(f"{odd_dir}/{table}.parquet")
         expected[f"{table}_data"] = (df.count(), len(df.columns))
     assert result == expected
+
+
+def test_named_snapshots_land_and_promote_once(spark, tiny_dir, scratch):
+    ratings = spark.read.parquet(f"{tiny_dir}/title_ratings.parquet")
+    root, n = f"{scratch}/lake", ratings.count()
+    for name, rows in (("may", n), ("may", n), ("june", 2 * n)):
+        lake.land(ratings, root, "title.ratings", name)
+        assert spark.read.parquet(lake.promote(spark, root, "title.ratings")).count() == rows
+    # An unnamed landing beside them is appended each time.
+    lake.land(ratings, root, "title.ratings")
+    assert spark.read.parquet(lake.promote(spark, root, "title.ratings")).count() == 3 * n
