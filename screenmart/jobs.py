@@ -22,6 +22,7 @@ from screenmart.plans import (
     pipeline,
     quality,
     reports,
+    search,
     snapshots,
     staging,
 )
@@ -366,6 +367,11 @@ def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
     return network.collaboration_components(Catalogue(spark, folder).cast())
 
 
+def actor_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """How well connected every actor is to other well-connected ones."""
+    return network.actor_influence(Catalogue(spark, folder).cast())
+
+
 # Snapshots and the dashboard feed.
 
 def latest_snapshot_titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -431,3 +437,14 @@ def character_portrayals(spark: SparkSession, folder: str, quarantine_path: str
 def related_titles(spark: SparkSession, folder: str) -> DataFrame:
     """For every title, the ten titles that most of its people are known for as well."""
     return people.related_titles(known_for_resolved(spark, folder).where("title_exists"))
+
+
+def title_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of any name that a title is known by, with the titles that share it."""
+    cat = Catalogue(spark, folder)
+    return search.title_search_index(cat.raw("title_basics"), cat.raw("title_akas"))
+
+
+def misspelt_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of title names that are one typing error apart."""
+    return search.misspelt_titles(Catalogue(spark, folder).raw("title_basics"))

@@ -14,6 +14,7 @@ current round.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -99,3 +100,46 @@ def bipartite_components(edges: DataFrame, nodes: DataFrame, left: str, right: s
         "label", F.col(left)
     )
     return labels.unionByName(alone).withColumnRenamed("label", "component")
+
+
+def bipartite_influence(
+    edges: DataFrame, left: str, right: str, follow: float = 0.85, precision: float = 5e-4
+) -> DataFrame:
+    """The long-run share of visits of each left node in a random walk left - right - left.
+
+    With probability ``follow`` a step picks one of the node's right nodes and
+    one of that one's left nodes, all equally likely, and any left node
+    otherwise.  ``edges`` holds distinct (left, right) pairs.  Returns (left,
+    influence); each value is off by ``precision`` of itself at most.
+
+    A step is a sum over the edges, there and back, so pairs of left nodes are
+    never built.  The walk forgets its start slowly, by ``follow`` a step.  But
+    it is reversible and never alternates, so its eigenvalues lie between 0 and
+    1, and combining each step with the two before it (Chebyshev's recurrence)
+    reaches the same values in a quarter of the steps.
+    """
+    hot_left, hot_right = hot_keys(edges, left), hot_keys(edges, right)
+    sizes = edges.groupBy(left).agg(F.count(F.lit(1)).alias("_n"))
+    state = cut_lineage(sizes.withColumns({"influence": F.lit(1.0), "_before": F.lit(1.0)}))
+    total = state.count()
+    members = edges.groupBy(right).agg(F.count(F.lit(1)).alias("_members"))
+    centre, spread = 2 / (2 - follow), follow / (2 - follow)
+    # Each step shrinks the error by this.  Values, as multiples of the mean, are at least 1 - follow,
+    # and the first guess is off by the square root of twice the nodes at most, by degree.
+    shrink = spread / (1 + math.sqrt(1 - spread**2))
+    most = state.agg(F.max("_n")).first()[0] or 1
+    steps = math.ceil(math.log(precision * (1 - follow) / math.sqrt(8 * max(total, 1) * most)) / math.log(shrink))
+    weight = 1.0
+    for step in range(steps):
+        if step:
+            weight = 1 / (1 - spread**2 / (2 if step == 1 else 4 / weight))
+        shares = state.select(left, (F.col("influence") / F.col("_n")).alias("_share"))
+        passed = salted_join(edges, shares, left, hot_left).groupBy(right).agg(F.sum("_share").alias("_sum"))
+        passed = passed.join(members, right).select(right, (F.col("_sum") / F.col("_members")).alias("_share"))
+        got = salted_join(edges, passed, right, hot_right).groupBy(left).agg(F.sum("_share").alias("_got"))
+        now, before = F.col("influence"), F.col("_before")
+        ahead = centre * (follow * F.col("_got") + (1 - follow) - now) + now - before
+        state = cut_lineage(state.join(got, left).select(
+            left, "_n", (weight * ahead + before).alias("influence"), now.alias("_before")
+        ))
+    return state.select(left, (F.col("influence") / total).alias("influence"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenmart.operators.graph import bipartite_components, bipartite_distances
+from screenmart.functions.columns import MISSING
+from screenmart.operators.graph import bipartite_components, bipartite_distances, bipartite_influence
 from screenmart.operators.relational import skew_safe_join, top_k
 from screenmart.workspace import cut_lineage
 
@@ -37,3 +38,12 @@ def collaboration_components(staged_cast: DataFrame) -> DataFrame:
     )
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return skew_safe_join(components, sizes, "component").select("nconst", "component", "component_size")
+
+
+def actor_influence(staged_cast: DataFrame) -> DataFrame:
+    """Each actor's share of visits in a random walk along shared titles, the larger the better connected.
+
+    Credits that name no person or title, the missing marker included, are left out.
+    """
+    known = staged_cast.where((F.col("nconst") != MISSING) & (F.col("tconst") != MISSING))
+    return bipartite_influence(credit_edges(known), "nconst", "tconst")
