@@ -24,6 +24,10 @@ from screenmart.operators.relational import hot_keys, salted_join, skew_safe_joi
 from screenmart.workspace import cut_lineage
 
 
+# Edges of one node that a single task joins with ease, once in each of many rounds.
+HOT_NODE_EDGES = 100_000
+
+
 def bipartite_distances(edges: DataFrame, source: DataFrame, left: str, right: str) -> DataFrame:
     """Fewest left-right-left hops from the ``source`` left nodes to every reachable left node.
 
@@ -33,7 +37,7 @@ def bipartite_distances(edges: DataFrame, source: DataFrame, left: str, right: s
     the nodes it newly reaches; the union of earlier rounds' checkpoints is
     what a round's new nodes are checked against, in one anti-join.
     """
-    hot_left, hot_right = hot_keys(edges, left), hot_keys(edges, right)
+    hot_left, hot_right = (hot_keys(edges, key, HOT_NODE_EDGES) for key in (left, right))
     frontier = cut_lineage(source.select(left).distinct().withColumn("distance", F.lit(0)))
     reached_rounds = [frontier]
     seen_rounds: list[DataFrame] = []
@@ -73,9 +77,12 @@ def bipartite_components(edges: DataFrame, nodes: DataFrame, left: str, right: s
     rounds stop when no label changes.  Left nodes in ``nodes`` without
     edges are their own component.  Returns (left, component).
     """
-    hot_left, hot_right = hot_keys(edges, left), hot_keys(edges, right)
+    hot_left, hot_right = (hot_keys(edges, key, HOT_NODE_EDGES) for key in (left, right))
     labels = cut_lineage(edges.select(left).distinct().withColumn("label", F.col(left)))
-    while True:
+    # One number for all labels; it stays the same only when they do.
+    checksum = F.sum(F.xxhash64(left, "label") % (1 << 40))
+    before, after = None, labels.agg(checksum).first()[0]
+    while after != before:
         right_labels = salted_join(edges, labels, left, hot_left).groupBy(right).agg(
             F.min("label").alias("label")
         )
@@ -85,17 +92,10 @@ def bipartite_components(edges: DataFrame, nodes: DataFrame, left: str, right: s
         spread = cut_lineage(spread)
         # Once labels converge, one label can be that of most nodes.
         targets = spread.select(F.col(left).alias("label"), F.col("label").alias("_next"))
-        jumped = skew_safe_join(spread, targets, "label").select(
+        labels = cut_lineage(skew_safe_join(spread, targets, "label", hot_rows=HOT_NODE_EDGES).select(
             left, F.least("label", "_next").alias("label")
-        )
-        updated = cut_lineage(jumped)
-        changed = (
-            updated.alias("new").join(labels.alias("old"), left)
-            .where(F.col("new.label") < F.col("old.label"))
-        )
-        labels = updated
-        if changed.isEmpty():
-            break
+        ))
+        before, after = after, labels.agg(checksum).first()[0]
     alone = nodes.select(left).distinct().join(labels, left, "left_anti").withColumn(
         "label", F.col(left)
     )
@@ -118,7 +118,7 @@ def bipartite_influence(
     1, and combining each step with the two before it (Chebyshev's recurrence)
     reaches the same values in a quarter of the steps.
     """
-    hot_left, hot_right = hot_keys(edges, left), hot_keys(edges, right)
+    hot_left, hot_right = (hot_keys(edges, key, HOT_NODE_EDGES) for key in (left, right))
     sizes = edges.groupBy(left).agg(F.count(F.lit(1)).alias("_n"))
     state = cut_lineage(sizes.withColumns({"influence": F.lit(1.0), "_before": F.lit(1.0)}))
     total = state.count()

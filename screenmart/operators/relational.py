@@ -166,7 +166,10 @@ def hot_keys(large: DataFrame, key: str, hot_rows: int | None = None) -> list[tu
     bounded by the share, whatever the size of ``large``.
     """
     hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
-    limit = max(hot_rows, large.count() * HOT_KEY_SHARE)
+    total = large.count()
+    limit = max(hot_rows, total * HOT_KEY_SHARE)
+    if total <= limit:
+        return []
     counts = large.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     hot = counts.where(F.col("_rows") > limit).select(key, F.ceil(F.col("_rows") / limit))
     return [tuple(row) for row in hot.collect()]

@@ -1,138 +1,41 @@
 """A current-ratings table kept up to date from rating dump files read as a stream.
 
-Each micro-batch is merged into the target by title key: the batch's best
-version per title competes with the stored one and the higher-ranked
-version wins (most votes, then the higher rating; NULL and NaN rank lowest).
-
-The target is copy-on-write and hash-bucketed by title key.  A batch
-rewrites only the buckets its keys fall in, writing them under
-``<target>/versions/<batch>/bucket=<n>``, and then appends one row per
-rewritten bucket to the ``<target>/commits`` table.  The current table is
-each bucket's newest committed version.  Merging a batch twice changes nothing,
-so a restart may repeat one, and a second source with a checkpoint of its own can
-feed the same target; a batch cut short before its commit is written again.
+Spark's streaming aggregation keeps the best version of every title in its own
+state: the one with the most votes, then the higher rating; NULL and NaN rank
+lowest.  After each batch the target table, an ordinary Parquet table with one
+row per title, is replaced by what the state holds.
+
+State and progress lie in the checkpoint, so a restart goes on where the last
+batch ended, and a batch that is repeated changes nothing.  Several source
+folders can feed one target if they are read as one stream (a path may be a
+glob).  For more titles than executors hold in memory, run the session with
+Spark's RocksDB state store.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from screenmart.operators.relational import keep_first
-from screenmart.plans.staging import best_rating_order, stage_rating_columns
+from screenmart.functions.columns import comparable_rating
+from screenmart.plans.staging import stage_rating_columns
 from screenmart.schemas import schema_of
 
-RATING_COLUMNS = T.StructType(
-    [
-        T.StructField("tconst", T.StringType()),
-        T.StructField("average_rating", T.DecimalType(38, 9)),
-        T.StructField("number_of_votes", T.LongType()),
-        T.StructField("rating_level", T.LongType()),
-    ]
-)
-
-COMMITS = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
-        T.StructField("version", T.StringType()),
-    ]
-)
-
-# Buckets of the target; on a cluster choose it so one bucket holds a few hundred MB.
-DEFAULT_BUCKETS = 16
-
-
-def _bucket(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def _commits(spark: SparkSession, target: str) -> DataFrame:
-    try:
-        return spark.read.schema(COMMITS).parquet(f"{target}/commits")
-    except AnalysisException:
-        return spark.createDataFrame([], COMMITS)
-
-
-def _current_versions(spark: SparkSession, target: str) -> list:
-    """(bucket, batch_id, folder) of each bucket's newest committed version.
-
-    One row per bucket, so the list is bounded by the bucket count.
-    """
-    newest = Window.partitionBy("bucket").orderBy(F.desc("batch_id"))
-    latest = (
-        _commits(spark, target)
-        .withColumn("_rn", F.row_number().over(newest))
-        .where(F.col("_rn") == 1)
-        .select(
-            "bucket", "batch_id",
-            F.concat_ws("/bucket=", "version", F.col("bucket").cast("string")).alias("folder"),
-        )
-    )
-    return latest.collect()
-
-
-def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
-    if not folders:
-        return spark.createDataFrame([], RATING_COLUMNS)
-    return spark.read.schema(RATING_COLUMNS).parquet(*folders)
-
-
-def current_ratings(spark: SparkSession, target: str) -> DataFrame:
-    """The target table as of its last committed merge."""
-    return _read_folders(spark, [r.folder for r in _current_versions(spark, target)])
-
 
-def _staged_order():
-    return [F.desc_nulls_last("number_of_votes"), F.desc_nulls_last("average_rating")]
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one micro-batch of raw rating rows into the target by title key.
-
-    Merging a batch again changes nothing, so a repeated batch needs no notice,
-    and batches of several sources can feed one target.  Versions are numbered
-    by the target's own commits.
-
-    The merge is clustered by bucket, so each rewritten bucket is written by
-    one task as one file; buckets stay balanced because the target holds one
-    row per title key.
-    """
-    versions = _current_versions(spark, target)
-    batch_id = max((r.batch_id for r in versions), default=-1) + 1
-    batch = batch.persist()
-    try:
-        keyed = batch.withColumn("bucket", _bucket("tconst", buckets))
-        touched = {r.bucket for r in keyed.select("bucket").distinct().collect()}
-        if not touched:
-            return
-        best_in_batch = stage_rating_columns(
-            keep_first(batch, ["tconst"], best_rating_order())
-        ).withColumn("bucket", _bucket("tconst", buckets))
-        stored = _read_folders(
-            spark, [r.folder for r in versions if r.bucket in touched]
-        ).withColumn("bucket", _bucket("tconst", buckets))
-        candidates = stored.unionByName(best_in_batch).repartition("bucket")
-        merged = keep_first(candidates, ["bucket", "tconst"], _staged_order())
-        version = f"{target}/versions/{batch_id:020d}"
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(version)
-        commits = spark.createDataFrame([(batch_id, b, version) for b in sorted(touched)], COMMITS)
-        commits.coalesce(1).write.mode("append").parquet(f"{target}/commits")
-    finally:
-        batch.unpersist()
+def best_ratings(title_ratings: DataFrame) -> DataFrame:
+    """The staged rating of every title, as an aggregation that can also run over a stream."""
+    version = F.struct("numVotes", comparable_rating("averageRating").alias("averageRating"))
+    best = title_ratings.groupBy("tconst").agg(F.max(version).alias("best"))
+    return stage_rating_columns(best.select("tconst", "best.*"))
 
 
 def keep_current_ratings(
-    spark: SparkSession, source: str, target: str, checkpoint: str,
-    max_files_per_batch: int = 1000, buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_batch: int = 1000
 ) -> DataFrame:
-    """Stream the rating files under ``source`` into the target, then return the target.
+    """Stream the rating files under ``source`` into the target table, then return it.
 
     Processes the files available now, in batches of at most
-    ``max_files_per_batch`` files, and stops.  ``buckets`` must stay the same
-    for the life of a target.
+    ``max_files_per_batch`` files, and stops.
     """
     ratings = (
         spark.readStream.schema(schema_of("title_ratings"))
@@ -140,12 +43,11 @@ def keep_current_ratings(
         .parquet(source)
     )
     query = (
-        ratings.writeStream.foreachBatch(
-            lambda df, _: merge_batch(spark, df, target, buckets)
-        )
+        best_ratings(ratings).writeStream.outputMode("complete")
+        .foreachBatch(lambda current, _: current.write.mode("overwrite").parquet(target))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return current_ratings(spark, target)
+    return spark.read.parquet(target)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from screenmart import jobs
-from screenmart.operators import relational
+from screenmart.operators import graph, relational
 from screenmart.plans.reference_sql import all_reference_sql
 from tests.compare import assert_same, normalise
 
@@ -57,9 +57,10 @@ def test_jobs_with_salted_joins_match_reference(spark, small_dir, monkeypatch, n
     assert_same(df, small_dir, all_reference_sql()[name])
 
 
-@pytest.mark.parametrize("name", ["costar_distance", "collaboration_components"])
+@pytest.mark.parametrize("name", ["costar_distance", "collaboration_components", "actor_influence"])
 def test_graph_jobs_are_unchanged_by_salting(spark, odd_dir, monkeypatch, name):
     plain = normalise(getattr(jobs, name)(spark, odd_dir).collect())
     # Every person or title with more than 3 edges counts as hot here.
     monkeypatch.setattr(relational, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(graph, "HOT_NODE_EDGES", 3)
     assert normalise(getattr(jobs, name)(spark, odd_dir).collect()) == plain
