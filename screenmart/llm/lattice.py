@@ -9,13 +9,14 @@ recursion runs in log space over many words at once.
 from __future__ import annotations
 
 import json
+import math
 
 import numpy as np
 
 from screenmart.llm.hashing import BYTE_BASE, byte_sums, mix, powers
 
 END_OF_WORD = "</w>"
-CELLS = 1 << 20
+CELLS = 1 << 18
 
 
 def piece_bytes(piece: str) -> bytes:
@@ -29,6 +30,21 @@ BYTE_OF = {chr(b): b for b in PRINTABLE} | {
 }
 
 
+class Arcs:
+    """Places where pieces fit into words, in order of their end and length."""
+
+    def __init__(self, found: np.ndarray) -> None:
+        found = found[:, np.lexsort((found[1], found[0]))]
+        self.end, self.length, self.word, self.piece = found
+
+    def groups(self, falling: bool = False):
+        """(end, length, words, pieces) for each end and length; a word is in a group once at most."""
+        new = np.flatnonzero((np.diff(self.end, prepend=-1) != 0) | (np.diff(self.length, prepend=-1) != 0))
+        cuts = list(zip(new.tolist(), [*new[1:].tolist(), len(self.end)]))
+        for a, b in reversed(cuts) if falling else cuts:
+            yield int(self.end[a]), int(self.length[a]), self.word[a:b], self.piece[a:b]
+
+
 class Lattice:
     """Pieces by the hash of their bytes, and their natural log probabilities."""
 
@@ -77,53 +93,69 @@ class Lattice:
             yield some, n, start, byte_sums(data[flat])
             at = to
 
-    def arcs(self, n: np.ndarray, start: np.ndarray, sums: np.ndarray, end: int):
-        """Pieces that end at byte ``end``: for each length, the words (by number) and pieces that fit."""
-        rows = np.flatnonzero(n >= end)
-        for length in range(1, min(end, self.longest) + 1):
-            stop = start[rows] + end
-            keys = self.keys(sums, stop - length, stop, n[rows] == end)
+    def arcs(self, n: np.ndarray, start: np.ndarray, sums: np.ndarray) -> Arcs:
+        """All pieces that fit anywhere in a group of words, by the byte they end at and their length."""
+        word = np.repeat(np.arange(len(n)), n)
+        at = np.arange(len(word)) - start[word]
+        found = []
+        for length in range(1, min(int(n.max(initial=0)), self.longest) + 1):
+            last = np.flatnonzero(at >= length - 1)
+            keys = self.keys(sums, last + 1 - length, last + 1, at[last] + 1 == n[word[last]])
             maybe = np.flatnonzero(self.seen[keys >> np.uint64(42)])
             place = np.searchsorted(self.hashes, keys[maybe]).clip(max=len(self.hashes) - 1)
             hit = self.hashes[place] == keys[maybe]
-            if hit.any():
-                yield length, rows[maybe[hit]], place[hit]
+            last = last[maybe[hit]]
+            found.append(np.stack([at[last] + 1, np.full(len(last), length), word[last], place[hit]]).astype(np.int32))
+        return Arcs(np.concatenate(found, axis=1) if found else np.zeros((4, 0), np.int32))
+
+    def forward(self, arcs: Arcs, n: np.ndarray) -> np.ndarray:
+        """Log probability of the first bytes of every word, up to each byte."""
+        forward = np.full((len(n), int(n.max(initial=0)) + 1), -np.inf)
+        forward[:, 0] = 0
+        if len(n) == 1:
+            self.extend(forward[0], arcs.end, arcs.end - arcs.length, self.scores[arcs.piece])
+            return forward
+        for end, length, rows, piece in arcs.groups():
+            forward[rows, end] = np.logaddexp(forward[rows, end], forward[rows, end - length] + self.scores[piece])
+        return forward
+
+    @staticmethod
+    def extend(sums: np.ndarray, to: np.ndarray, of: np.ndarray, scores: np.ndarray) -> None:
+        """Add each arc's way to ``sums[to]``, one after another; the fast way for a single long word."""
+        values = sums.tolist()
+        for a, b, score in zip(to.tolist(), of.tolist(), scores.tolist()):
+            high, low = values[a], values[b] + score
+            if high < low:
+                high, low = low, high
+            values[a] = high if low == -math.inf else high + math.log1p(math.exp(low - high))
+        sums[:] = values
 
     def log_probability(self, data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Natural log probability of every word ``data[first:last]``."""
         out = np.full(len(first), -np.inf)
         for some, n, start, sums in self.chunks(data, first, last):
-            forward = np.full((len(n), int(n.max()) + 1), -np.inf)
-            forward[:, 0] = 0
-            for end in range(1, forward.shape[1]):
-                for length, rows, piece in self.arcs(n, start, sums, end):
-                    forward[rows, end] = np.logaddexp(
-                        forward[rows, end], forward[rows, end - length] + self.scores[piece]
-                    )
-            out[some] = forward[np.arange(len(n)), n]
+            out[some] = self.forward(self.arcs(n, start, sums), n)[np.arange(len(n)), n]
         return out
 
     def expected_counts(self, data: np.ndarray, first: np.ndarray, last: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """How often each piece is expected in words that occur ``weight`` times each."""
         counts = np.zeros(len(self.hashes))
         for some, n, start, sums in self.chunks(data, first, last):
-            forward = np.full((len(n), int(n.max()) + 1), -np.inf)
-            forward[:, 0] = 0
-            arcs = []
-            for end in range(1, forward.shape[1]):
-                for length, rows, piece in self.arcs(n, start, sums, end):
-                    forward[rows, end] = np.logaddexp(
-                        forward[rows, end], forward[rows, end - length] + self.scores[piece]
-                    )
-                    arcs.append((end, length, rows, piece))
+            arcs = self.arcs(n, start, sums)
+            forward = self.forward(arcs, n)
             backward = np.full_like(forward, -np.inf)
             backward[np.arange(len(n)), n] = 0
-            total = forward[np.arange(len(n)), n]
-            for end, length, rows, piece in reversed(arcs):
-                after = backward[rows, end] + self.scores[piece]
-                share = np.exp(forward[rows, end - length] + after - total[rows])
-                counts += np.bincount(piece, weight[some][rows] * np.nan_to_num(share), len(counts))
-                backward[rows, end - length] = np.logaddexp(backward[rows, end - length], after)
+            if len(n) == 1:
+                back = slice(None, None, -1)
+                self.extend(backward[0], (arcs.end - arcs.length)[back], arcs.end[back], self.scores[arcs.piece][back])
+            else:
+                for end, length, rows, piece in arcs.groups(falling=True):
+                    after = backward[rows, end] + self.scores[piece]
+                    backward[rows, end - length] = np.logaddexp(backward[rows, end - length], after)
+            through = forward[arcs.word, arcs.end - arcs.length] + self.scores[arcs.piece] + backward[arcs.word, arcs.end]
+            total = forward[np.arange(len(n)), n][arcs.word]
+            share = np.exp(np.where(through > -np.inf, through - total, -np.inf))
+            counts += np.bincount(arcs.piece, weight[some][arcs.word] * share, len(counts))
         return counts
 
     @staticmethod

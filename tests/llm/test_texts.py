@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -270,3 +271,20 @@ def test_discriminant_tells_held_out_junk(spark, docs, none):
 def test_checksums_of_folds_are_those_of_decimal_ids(spark):
     rows = spark.range(50).select("id", fold("id", 7).alias("fold")).collect()
     assert all(r.fold == zlib.crc32(str(r.id).encode()) % 7 for r in rows)
+
+
+def test_very_long_words_take_seconds_and_score_as_in_groups():
+    lattice = Lattice(TOKENIZER)
+    text = np.frombuffer(("Donaudampfschifffahrt/x9" * 12_000).encode(), np.uint8)
+    started = time.monotonic()
+    first, last = np.array([0]), np.array([len(text)])
+    alone, counts = lattice.log_probability(text, first, last), lattice.expected_counts(text, first, last, np.ones(1))
+    assert time.monotonic() - started < 60 and np.isfinite(alone).all()
+    # Expected pieces cover the word exactly once.
+    assert 12_000 < counts.sum() < len(text)
+    some = np.arange(5) * 24
+    together = lattice.log_probability(text, some, some + 300)
+    one_by_one = [lattice.log_probability(text, some[i : i + 1], some[i : i + 1] + 300)[0] for i in range(5)]
+    assert together == pytest.approx(one_by_one)
+    by_group = lattice.expected_counts(text, some, some + 300, np.ones(5))
+    assert by_group == pytest.approx(sum(lattice.expected_counts(text, some[i : i + 1], some[i : i + 1] + 300, np.ones(1)) for i in range(5)))
