@@ -10,6 +10,7 @@ A bucket is compared in square tiles of bounded size, so a bucket of any size
 spreads over many tasks.  A tile returns a link count and one tree edge per
 vector, never its pairs.  Vectors that are null, zero or hold null or
 non-finite components, or without a label, link with nothing and are kept.
+Vectors of unequal length are never linked.
 """
 
 from __future__ import annotations

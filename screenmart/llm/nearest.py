@@ -97,7 +97,7 @@ def lifted(x: np.ndarray, largest: float) -> np.ndarray:
     return np.column_stack([x, rest])
 
 
-def rank_leaf(k: int):
+def rank_leaf(k: int, width: int):
     """The best ``k`` vectors of one leaf block for each query that reached it."""
 
     def rank(queries: pa.Table, vectors: pa.Table) -> pa.Table:
@@ -105,8 +105,8 @@ def rank_leaf(k: int):
             return pa.table({"query": pa.array([], pa.int64()), "node": pa.array([], pa.int64()),
                              "score": pa.array([], pa.float64())})
         vectors = vectors.sort_by("node")
-        node, x = vectors["node"].to_numpy(), matrix(vectors["vector"].combine_chunks())
-        asked, q = queries["query"].to_numpy(), matrix(queries["vector"].combine_chunks())
+        node, x = vectors["node"].to_numpy(), matrix(vectors["vector"].combine_chunks(), width)
+        asked, q = queries["query"].to_numpy(), matrix(queries["vector"].combine_chunks(), width)
         best = min(k, len(node))
         rows, picks, scores = [], [], []
         for at in range(0, len(q), 256):
@@ -128,6 +128,7 @@ def nearest(
     """The ``k`` nearest other rows of ``vectors`` (vec_id, embedding) for each row that ``is_query``.
 
     Returns query_id, rank from 1, vec_id and score, ties to the smaller vec_id.
+    A vector shorter than others counts as one that zeros follow.
     """
     sound = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").alias("vector"), is_query.alias("asks")
@@ -142,7 +143,8 @@ def nearest(
         F.col("vec_id").alias("query_id"), F.col("node").alias("query")
     )
     members = cut_lineage(members)
-    points = sample_matrix(distinct, "vector", sample)
+    width = distinct.agg(F.max(F.size("vector"))).first()[0] or 0
+    points = sample_matrix(distinct, "vector", sample, width)
     if not len(points):
         return members.select(
             "query_id", F.lit(0).alias("rank"), F.lit(0).cast("bigint").alias("vec_id"), F.lit(0.0).alias("score")
@@ -157,7 +159,7 @@ def nearest(
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                x = lifted(matrix(batch.column("vector")), largest)
+                x = lifted(matrix(batch.column("vector"), width), largest)
                 for t, tree in enumerate(forest.value):
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("node"), pa.array(np.full(len(x), t, np.int32)), pa.array(tree.leaves(x)),
@@ -167,7 +169,7 @@ def nearest(
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                x = np.column_stack([matrix(batch.column("vector")), np.zeros(batch.num_rows)])
+                x = np.column_stack([matrix(batch.column("vector"), width), np.zeros(batch.num_rows)])
                 hits = [search(forest.value, q, reach) for q in x]
                 rows = pa.array(np.repeat(np.arange(len(x)), [len(h) for h in hits]))
                 flat = np.array([pair for h in hits for pair in h])
@@ -185,7 +187,7 @@ def nearest(
     found = (
         asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).groupBy(*key)
         .cogroup(filed.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int")).groupBy(*key))
-        .applyInArrow(rank_leaf(k + 1), "query bigint, node bigint, score double")
+        .applyInArrow(rank_leaf(k + 1, width), "query bigint, node bigint, score double")
     )
     pairs = found.groupBy("query", "node").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "node")

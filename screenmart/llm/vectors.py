@@ -14,13 +14,19 @@ def usable(vector: Column) -> Column:
     return F.coalesce(sound & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def matrix(column: pa.Array) -> np.ndarray:
-    """A column of equally long lists as rows of doubles."""
+def matrix(column: pa.Array, width: int = 0) -> np.ndarray:
+    """A column of lists as rows of doubles, ``width`` of them at least; zeros follow shorter lists."""
     values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return values.reshape(len(column), -1)
+    length = column.value_lengths().to_numpy()
+    width = max(width, int(length.max(initial=0)))
+    if len(values) == len(column) * width:
+        return values.reshape(len(column), width)
+    out = np.zeros((len(column), width))
+    out[np.arange(width) < length[:, None]] = values
+    return out
 
 
-def sample_matrix(frame: DataFrame, column: str, size: int) -> np.ndarray:
+def sample_matrix(frame: DataFrame, column: str, size: int, width: int) -> np.ndarray:
     """At most ``size`` vectors, those whose contents hash lowest."""
     rows = frame.select(column).orderBy(F.xxhash64(column)).limit(size).collect()
-    return np.array([row[0] for row in rows], dtype=np.float64)
+    return matrix(pa.array([row[0] for row in rows], pa.list_(pa.float64())), width)

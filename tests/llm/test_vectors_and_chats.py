@@ -89,3 +89,12 @@ def test_templates_fold_constants_and_stay_in_their_sandbox():
             compile_template(bad, str)
     with pytest.raises(TemplateError):
         compile_template("{{ x.__class__ }}", str)({"x": "text"})
+
+
+def test_vectors_of_unequal_length(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [2.0, 0.0], 0), (3, [1.0, 0.0, 0.0], 0), (4, [1.0], 0), (5, [0.0, 1.0, 5.0, 1.0], 0), (6, [3.0, 0.1], 0)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.link_vectors(frame).collect()}
+    assert found == {1: (2, 1), 2: (2, 1), 6: (2, 1), 3: (0, 3), 4: (0, 4), 5: (0, 5)}
+    best = nearest.nearest(frame, F.col("vec_id") == 3, k=3).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in best] == [(6, 3.0), (2, 2.0), (1, 1.0)]
