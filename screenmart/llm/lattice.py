@@ -16,7 +16,7 @@ import numpy as np
 from screenmart.llm.hashing import BYTE_BASE, byte_sums, mix, powers
 
 END_OF_WORD = "</w>"
-CELLS = 1 << 18
+CELLS = 1 << 16
 
 
 def piece_bytes(piece: str) -> bytes:

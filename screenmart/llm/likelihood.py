@@ -46,7 +46,7 @@ def distinct_words(docs: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text", 16 * SEGMENT):
+            for part in text_slices(batch, "text", 8 * SEGMENT):
                 data, offsets = text_bytes(part.column("text"))
                 data = fold_bytes(data)
                 first, last, rows = word_bounds(data, offsets)
@@ -143,7 +143,7 @@ def score_texts(docs: DataFrame, trains: Column, tokenizer: str) -> DataFrame:
         names = ["row", "doc_id", "hash", "tokens", "known", "base", "model"]
         hashes, base, model = frequent.value
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", 2 << 20):
                 data, offsets = text_bytes(part.column("text"))
                 first, last, rows = word_bounds(data, offsets)
                 word = word_hashes(data, first, last, fold_case=True).view(np.int64)
