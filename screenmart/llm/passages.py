@@ -1,11 +1,10 @@
-"""Removal of repeated passages by relative Lempel-Ziv parsing against earlier documents.
+"""Removal of repeated passages, by blocks and windows that earlier documents hold too.
 
 The reference is every document with a smaller id, cut into blocks at content-
 defined anchors: an anchor is the word sequence with the least hash in a window,
-so equal passages are cut at equal places wherever they stand.  A document is
-parsed greedily into the longest runs of blocks that the reference holds; those
-are its long factors.  At the borders of a factor a repeated window can begin or
-end inside a block, so the windows of the blocks there are compared one by one.
+so equal passages are cut at equal places wherever they stand.  Each block of a
+document is looked up by its hash.  Where known blocks end, a repeated window can
+begin or end inside the next one, so the windows there are compared one by one.
 Together both find every window of ``window`` words that a document with a
 smaller id also has, and all words under such windows go.
 
