@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from screenmart.llm.components import components
 from screenmart.llm.hashing import mix, sequence_hashes, text_bytes, text_slices, word_bounds, word_hashes
 from screenmart.llm.near_vectors import roots
-from screenmart.llm.rows import sorted_groups, with_ids
+from screenmart.llm.rows import free_name, sorted_groups, with_ids
 from screenmart.operators.relational import skew_safe_join
 from screenmart.workspace import cut_lineage
 
@@ -270,11 +270,12 @@ def keep_one(docs: DataFrame, percent: int = 75) -> DataFrame:
     Of rows with the same id and text, one stays.
     """
     linked = cut_lineage(linked_rows(docs, percent, TILE))
-    keyed = docs.withColumn("_row", row_key())
-    gone = linked.where(F.col("row") != F.col("first.row")).select(F.col("row").alias("_row")).distinct()
-    kept = with_ids(keyed, gone, "_row", "left_anti")
-    again = linked.groupBy(F.col("row").alias("_row")).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("_row")
+    row = free_name(docs, "_row")
+    keyed = docs.withColumn(row, row_key())
+    gone = linked.where(F.col("row") != F.col("first.row")).select(F.col("row").alias(row)).distinct()
+    kept = with_ids(keyed, gone, row, "left_anti")
+    again = linked.groupBy(F.col("row").alias(row)).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select(row)
     if again.isEmpty():
-        return kept.drop("_row")
-    single = with_ids(kept, again, "_row", "left_anti")
-    return single.unionByName(with_ids(kept, again, "_row").dropDuplicates(["_row"])).drop("_row")
+        return kept.drop(row)
+    single = with_ids(kept, again, row, "left_anti")
+    return single.unionByName(with_ids(kept, again, row).dropDuplicates([row])).drop(row)

@@ -18,10 +18,12 @@ A null text has no spans.  Repeated rows are treated alike.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screenmart.llm.rows import with_ids
+from screenmart.llm.rows import free_name, with_ids
 from screenmart.workspace import cut_lineage
 
 # Possessive repeats never go back, so texts of any length are read in one pass.
@@ -37,26 +39,77 @@ JOINT = r"(?!['’][sS](?!\p{L}))['’-]"
 TERM = rf"(?=\p{{L}}(?:{JOINT})?\p{{L}})\p{{L}}++(?:{JOINT}\p{{L}}++)*+"
 # Characters on either side of an entity whose terms are its context.
 AROUND = 600
+# Elements of a long array that are worked on at once.
+PART = 256
 KINDS = ("email", "ip", "card", "phone")
 TAGS = {"email": "[email]", "ip": "[ip address]", "card": "[card number]", "phone": "[phone number]", "term": "[name]"}
 
 
+def zero() -> Column:
+    return F.lit(0).cast("bigint")
+
+
+def no_numbers() -> Column:
+    return F.array().cast("array<bigint>")
+
+
+def no_spans() -> Column:
+    return F.array().cast("array<struct<kind:string,start:bigint,end:bigint,value:string>>")
+
+
+def held(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """All elements of a bigint array combined up to each one, as in running sums; values are 0 at least.
+
+    An array grows by being copied, so a long one is made of short parts.
+    """
+
+    def scan(part: Column, start: Column) -> Column:
+        def add(state: Column, value: Column) -> Column:
+            return held(combine(state.at, value), lambda at: F.struct(
+                at.alias("at"), F.concat(state.all, F.array(at)).alias("all")
+            ))
+
+        return F.aggregate(part, F.struct(start.alias("at"), no_numbers().alias("all")), add).all
+
+    def whole(all_values: Column) -> Column:
+        last = F.size(all_values) - 1
+        return held(F.transform(F.sequence(F.lit(0), last, F.lit(PART)), lambda i: F.slice(all_values, i + 1, PART)), join)
+
+    def join(parts: Column) -> Column:
+        totals = F.transform(parts, lambda part: F.aggregate(part, zero(), combine))
+        starts = F.concat(F.array(zero()), scan(totals, zero()))
+        return F.flatten(F.zip_with(parts, F.slice(starts, F.lit(1), F.size(parts)), scan))
+
+    return held(values, lambda v: F.when(F.size(v) > 0, whole(v)).otherwise(no_numbers()))
+
+
+def excerpt(pieces: Column, start: Column, end: Column, size: int) -> Column:
+    """Characters ``start`` to ``end`` of a text cut into ``pieces`` of ``size``, without counting from its beginning."""
+    first = F.floor(start / size).cast("int")
+    some = F.slice(pieces, first + 1, F.floor(end / size).cast("int") - first + 1)
+    return F.substring(F.array_join(some, ""), (start - first * size + 1).cast("int"), (end - start).cast("int"))
+
+
+def pieces_of(text: Column, size: int) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), F.lit(0))
+
+
 def located(text: Column, pattern: Column, kind: str) -> Column:
     """All matches of ``pattern`` as (kind, start, end, value), in code points, end exclusive."""
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    nothing = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,value:string>>")
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state.at + F.length(pair.gap)
-        end = start + F.length(pair.match)
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair.match.alias("value"))
-        return F.struct(end.alias("at"), F.concat(state.spans, F.array(span)).alias("spans"))
+    def place(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
+        steps = F.zip_with(matches, gaps, lambda m, gap: (F.length(gap) + F.length(m)).cast("bigint"))
+        return F.zip_with(matches, running(steps, lambda a, b: a + b), lambda m, end: F.struct(
+            F.lit(kind).alias("kind"), (end - F.length(m)).alias("start"), end.alias("end"), m.alias("value")
+        ))
 
-    pairs = F.zip_with(matches, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)), lambda m, g: F.struct(
-        m.alias("match"), g.alias("gap")
-    ))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), nothing.alias("spans"))
-    return F.when(F.size(matches) > 0, F.aggregate(pairs, start, add).spans).otherwise(nothing)
+    return held(F.regexp_extract_all(text, pattern, F.lit(0)), lambda m: F.when(F.size(m) > 0, place(m)).otherwise(no_spans()))
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -77,22 +130,26 @@ def entity_spans(text: Column) -> Column:
     ip = F.filter(located(text, F.lit(IP), "ip"), lambda s: s.value.rlike(rf"^{BYTE}\.{BYTE}\.{BYTE}\.{BYTE}$"))
     card = F.filter(located(text, F.lit(CARD), "card"), lambda s: passes_luhn(digits(s)))
     phone = F.filter(located(text, F.lit(PHONE), "phone"), lambda s: F.length(digits(s)).between(9, 15))
-    none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,value:string>>")
     return F.concat(
-        F.when(text.contains("@"), email).otherwise(none), ip, card, F.when(text.contains("+"), phone).otherwise(none)
+        F.when(text.contains("@"), email).otherwise(no_spans()), ip, card,
+        F.when(text.contains("+"), phone).otherwise(no_spans()),
     )
 
 
-def company(text: Column, span: Column, near: int) -> Column:
-    """The entity, a hash of the terms around it, and the ``near`` terms on either side."""
+def companies(text: Column, spans: Column, near: int) -> Column:
+    """Of each span the entity, a hash of the terms around it, and the ``near`` terms on either side."""
     reach = max(AROUND, 24 * near)
-    before = F.regexp_extract_all(F.substring(text, F.greatest(span.start - reach, F.lit(0)) + 1, F.least(span.start, F.lit(reach))), F.lit(TERM), F.lit(0))
-    after = F.regexp_extract_all(F.substring(text, span.end + 1, F.lit(reach)), F.lit(TERM), F.lit(0))
-    beside = F.concat(F.slice(F.reverse(before), 1, near), F.slice(after, 1, near))
-    return F.struct(
-        F.lower(span.value).alias("entity"), F.xxhash64(before, after).alias("context"),
-        F.array_distinct(beside).alias("terms"),
-    )
+
+    def company(pieces: Column, span: Column) -> Column:
+        before = F.regexp_extract_all(excerpt(pieces, F.greatest(span.start - reach, zero()), span.start, reach), F.lit(TERM), F.lit(0))
+        after = F.regexp_extract_all(excerpt(pieces, span.end, span.end + reach, reach), F.lit(TERM), F.lit(0))
+        beside = F.concat(F.slice(F.reverse(before), 1, near), F.slice(after, 1, near))
+        return F.struct(
+            F.lower(span.value).alias("entity"), F.xxhash64(before, after).alias("context"),
+            F.array_distinct(beside).alias("terms"),
+        )
+
+    return F.when(F.size(spans) > 0, held(pieces_of(text, reach), lambda pieces: F.transform(spans, lambda s: company(pieces, s))))
 
 
 def revealing_terms(docs: DataFrame, mentions: DataFrame, disclosed: float, evidence: float) -> DataFrame:
@@ -129,7 +186,7 @@ def find_private(
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = texts.withColumn("spans", entity_spans(F.col("text")))
     found = cut_lineage(found.select(
-        "row", "doc_id", "spans", F.transform("spans", lambda s: company(F.col("text"), s, near)).alias("company")
+        "row", "doc_id", "spans", companies(F.col("text"), F.col("spans"), near).alias("company")
     ))
     mentions = found.select(F.explode("company").alias("c")).select("c.*")
     terms = cut_lineage(revealing_terms(texts, mentions, disclosed, evidence))
@@ -137,9 +194,9 @@ def find_private(
     if terms.isEmpty():
         return found
     words = texts.select("row", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
-    held = with_ids(words, terms, "term").groupBy("row").agg(F.collect_set("term").alias("terms"))
+    inside = with_ids(words, terms, "term").groupBy("row").agg(F.collect_set("term").alias("terms"))
     pattern = F.concat(F.lit(r"(?<!\p{L})(?<!\p{L}['’-])(?:"), F.array_join("terms", "|"), F.lit(rf")(?!(?:{JOINT})?\p{{L}})"))
-    more = texts.join(held, "row").select("row", located(F.col("text"), pattern, "term").alias("more")).dropDuplicates(["row"])
+    more = texts.join(inside, "row").select("row", located(F.col("text"), pattern, "term").alias("more")).dropDuplicates(["row"])
     return found.join(more, "row", "left").select(
         "row", "doc_id", F.when(F.col("more").isNull(), F.col("spans")).otherwise(F.concat("spans", "more")).alias("spans")
     )
@@ -150,22 +207,23 @@ def sanitise(docs: DataFrame, **settings: float) -> DataFrame:
 
     Other columns stay; where spans overlap, the first one's tag stands for all.
     """
-    found = find_private(docs, **settings).where(F.size("spans") > 0).select(F.col("row").alias("_row"), F.col("spans").alias("_spans"))
-    marked = docs.join(found.dropDuplicates(["_row"]), F.xxhash64("doc_id", "text") == F.col("_row"), "left")
-    text = F.col("text")
+    row, spans = free_name(docs, "_row"), free_name(docs, "_spans")
+    found = find_private(docs, **settings).where(F.size("spans") > 0).select(F.col("row").alias(row), F.col("spans").alias(spans))
+    marked = docs.join(found.dropDuplicates([row]), F.xxhash64("doc_id", "text") == F.col(row), "left")
     tags = F.create_map(*[F.lit(x) for pair in TAGS.items() for x in pair])
 
-    def add(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state.at + 1, (span.start - state.at).cast("int"))
-        new = span.start >= state.at
-        return F.struct(
-            F.greatest(state.at, span.end).alias("at"),
-            F.when(new, F.concat(state.text, gap, tags[span.kind])).otherwise(state.text).alias("text"),
-        )
-
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
-    ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
-    clean = F.aggregate(ordered, begin, add, lambda s: F.concat(s.text, F.substring(text, s.at + 1, F.length(text))))
+    def generalise(ordered: Column, done: Column, pieces: Column) -> Column:
+        """Texts before each span that begins after all earlier ones end, and their tags, then the rest."""
+        before = F.zip_with(ordered, F.slice(F.concat(F.array(zero()), done), F.lit(1), F.size(done)), lambda s, at: F.when(
+            s.start >= at, F.concat(excerpt(pieces, at, s.start, AROUND), tags[s.kind])
+        ).otherwise(""))
+        end = F.size(pieces).cast("bigint") * AROUND
+        return F.concat(F.array_join(before, ""), excerpt(pieces, F.element_at(done, -1), end, AROUND))
+
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
+    clean = held(ordered, lambda o: held(running(F.transform(o, lambda s: s.end), lambda a, b: F.greatest(a, b)), lambda done: held(
+        pieces_of(F.col("text"), AROUND), lambda pieces: generalise(o, done, pieces)
+    )))
     return marked.select(*[
-        F.when(F.col("_row").isNull(), text).otherwise(clean).alias("text") if c == "text" else docs[c] for c in docs.columns
+        F.when(F.col(row).isNull(), F.col("text")).otherwise(clean).alias("text") if c == "text" else docs[c] for c in docs.columns
     ])

@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 SENT_IDS = 1_000_000
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, with more underscores in front where ``frame`` has such a column."""
+    taken = {column.lower() for column in frame.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_ids(frame: DataFrame, ids: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
     """Rows of ``frame`` whose ``column`` is among ``ids`` (or not, by a left_anti join).
 
@@ -21,8 +29,9 @@ def with_ids(frame: DataFrame, ids: DataFrame, column: str, how: str = "left_sem
     like any other.
     """
     few = ids.limit(SENT_IDS + 1).count() <= SENT_IDS
-    ids = ids.select(F.col(column).alias("_id"))
-    return frame.join(F.broadcast(ids) if few else ids, frame[column].eqNullSafe(F.col("_id")), how)
+    name = free_name(frame, "_id")
+    ids = ids.select(F.col(column).alias(name))
+    return frame.join(F.broadcast(ids) if few else ids, frame[column].eqNullSafe(F.col(name)), how)
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

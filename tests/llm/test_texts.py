@@ -240,6 +240,25 @@ def test_revealing_terms_go_in_quotes_and_possessive_forms(spark):
     assert [clean[len(texts) + i] for i in range(len(forms))] == list(forms.values())
 
 
+def test_a_text_full_of_addresses_is_cleaned_in_time_and_columns_stay(spark):
+    # Made-up addresses, far more than one part of a list holds; of overlapping entities the first gives its tag.
+    many = " ".join(f"u{i}@mail.example é😀" for i in range(20_000))
+    texts = [many, "at 1.2.3.4@mail.example, +1 (555) 123-4567", "plain", None]
+    rows = [(i, t, f"r{i}", i, i) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, _row string, _spans int, _id int")
+    begun = time.monotonic()
+    clean = sorted(privacy.sanitise(frame).collect())
+    assert time.monotonic() - begun < 60
+    assert [r.text for r in clean] == [
+        " ".join(["[email] é😀"] * 20_000), "at [ip address], [phone number]", "plain", None
+    ]
+    assert [tuple(r)[2:] for r in clean] == [r[2:] for r in rows]
+    spans = privacy.find_private(frame.where("doc_id = 0")).first().spans
+    assert [(s.start, s.end) for s in spans] == [m.span() for m in re.finditer("u[0-9]+@mail.example", many)]
+    kept = near_documents.keep_one(frame.unionByName(frame))
+    assert kept.columns == frame.columns and sorted(r["_row"] for r in kept.collect()) == ["r0", "r1", "r2", "r3"]
+
+
 def test_copies_and_signatures_leave_a_term_its_evidence(spark):
     # Made-up names and addresses: one text has many copies, and one signature ends different texts.
     colours = ["red", "blue", "pink", "teal", "grey", "gold", "lime", "plum"]
