@@ -21,13 +21,14 @@ from screenmart.plans import (
     people,
     pipeline,
     quality,
+    records,
     reports,
     search,
     snapshots,
     staging,
 )
 from screenmart.schemas import TABLES
-from screenmart.sources import dumps, lake
+from screenmart.sources import catalog, dumps, lake
 from screenmart.tables import read_lake_table, table_path
 from screenmart.workspace import cut_lineage, scratch_dir
 
@@ -390,6 +391,27 @@ def trending_titles(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.trending_titles(cat.raw("rating_snapshots"), cat.raw("title_snapshots"))
 
 
+def fact_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserts, updates and deletes that lead from each dated dump's title facts to the next one's."""
+    cat = Catalogue(spark, folder)
+    return snapshots.fact_change_feed(cat.raw("title_snapshots"), cat.raw("rating_snapshots"))
+
+
+def title_records(spark: SparkSession, folder: str, database: str | None = None, path: str | None = None) -> DataFrame:
+    """Store one complete record per released title as the table ``title_records``, replaced in full, and read it.
+
+    Without a database or path, fresh ones are made under the shared checkpoint folder.
+    """
+    cat = Catalogue(spark, folder)
+    found = records.title_records(
+        cat.movies(), cat.raw("title_akas"), cat.raw("title_crew"), cat.cast(), cat.raw("name_basics"), cat.raw("title_episode")
+    )
+    db = database or f"served_{uuid.uuid4().hex[:12]}"
+    catalog.create_database(spark, db, None if database else scratch_dir(spark, f"{db}.db"))
+    catalog.publish_table(found, db, "title_records", path or scratch_dir(spark, "title-records"))
+    return catalog.read_table(spark, db, "title_records")
+
+
 def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The three dashboard charts; the title facts are computed once and reused."""
     movies = cut_lineage(Catalogue(spark, folder).movies())

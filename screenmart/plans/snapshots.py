@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenmart.operators.relational import ascending_all, keep_first, skew_safe_join, top_k_per_group
+from screenmart.plans import staging
+from screenmart.plans.facts import FACT_COLUMNS
 
 # Part files written by Spark are named part-<task>-<write id>...; the id is shared by one write.
 WRITE_ID = r"^part-[0-9]+-([0-9a-fA-F-]{36})"
@@ -119,3 +121,35 @@ def trending_titles(rating_snapshots: DataFrame, title_snapshots: DataFrame, k:
     return best.join(names, "tconst", "left").select(
         "snapshot_date", "rank", "tconst", "primary_title", "votes_gained", "number_of_votes"
     )
+
+
+def fact_change_feed(title_snapshots: DataFrame, rating_snapshots: DataFrame) -> DataFrame:
+    """What to insert, update or delete, dump by dump, to follow the released movies and series.
+
+    A title is in a dump's facts when that dump holds both the title and a
+    rating of it.  The changes of a dump turn the facts of the dump just before
+    it into its own; a deletion has no values.
+    """
+    date = ["snapshot_date"]
+    titles = staging.titles(title_snapshots.where("tconst is not null"), within=date)
+    ratings = staging.ratings(rating_snapshots.where("tconst is not null"), within=date)
+    days = dumps(title_snapshots.select(*date).unionByName(rating_snapshots.select(*date)))
+    values = [c for c in FACT_COLUMNS if c != "tconst"]
+    placed = titles.join(ratings, ["tconst", *date]).join(F.broadcast(days), "snapshot_date").select(
+        "tconst", "snapshot_date", "dump", "next_date", F.struct(*values).alias("version")
+    )
+    over_time = Window.partitionBy("tconst").orderBy("dump")
+    there = placed.withColumns({
+        "before": F.lag("version").over(over_time),
+        "came": ~F.lag("dump").over(over_time).eqNullSafe(F.col("dump") - 1),
+        "goes": ~F.lead("dump").over(over_time).eqNullSafe(F.col("dump") + 1) & F.col("next_date").isNotNull(),
+    })
+    changed = ~F.col("version").eqNullSafe(F.col("before"))
+    kept = there.select(
+        "snapshot_date", "tconst", F.when(F.col("came"), "insert").when(changed, "update").alias("change"), "version"
+    ).where("change is not null")
+    gone = there.where("goes").select(
+        F.col("next_date").alias("snapshot_date"), "tconst", F.lit("delete").alias("change"),
+        F.lit(None).cast(there.schema["version"].dataType).alias("version"),
+    )
+    return kept.unionByName(gone).select("snapshot_date", "tconst", "change", "version.*")

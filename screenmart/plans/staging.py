@@ -6,6 +6,8 @@ rating models keep one row per key.  The credit model keeps every repeat.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,13 +59,14 @@ def actors(name_basics: DataFrame, sort: bool = True) -> DataFrame:
     return sort_rows(staged, [F.asc_nulls_first("nconst")]) if sort else staged
 
 
-def titles(title_basics: DataFrame) -> DataFrame:
+def titles(title_basics: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per movie or series, with its web link.
 
     The dedup comes first and the type filter second, so a key whose
-    snapshots disagree on the type follows the surviving row.
+    snapshots disagree on the type follows the surviving row.  With columns
+    ``within``, which stay, each of their values has its own row per title.
     """
-    one_per_title = keep_first(title_basics, ["tconst"])
+    one_per_title = keep_first(title_basics, ["tconst", *within])
     kept = keep_values(one_per_title, "titleType", STAGED_TITLE_TYPES)
     return project(
         kept,
@@ -78,6 +81,7 @@ def titles(title_basics: DataFrame) -> DataFrame:
             "runtime_minutes": as_integer("runtimeMinutes"),
             "genres": "genres",
             "link": title_link("tconst"),
+            **{column: column for column in within},
         },
     )
 
@@ -106,7 +110,7 @@ def best_rating_order():
     ]
 
 
-def stage_rating_columns(df: DataFrame) -> DataFrame:
+def stage_rating_columns(df: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Rename and type raw rating columns; the level reads the raw double."""
     return project(
         df,
@@ -115,13 +119,14 @@ def stage_rating_columns(df: DataFrame) -> DataFrame:
             "average_rating": as_numeric("averageRating"),
             "number_of_votes": as_integer("numVotes"),
             "rating_level": rating_level("averageRating"),
+            **{column: column for column in within},
         },
     )
 
 
-def ratings(title_ratings: DataFrame) -> DataFrame:
-    """One rating per title of any type: the version with the most votes."""
-    return stage_rating_columns(keep_first(title_ratings, ["tconst"], best_rating_order()))
+def ratings(title_ratings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One rating per title of any type (and value of ``within``): the version with the most votes."""
+    return stage_rating_columns(keep_first(title_ratings, ["tconst", *within], best_rating_order()), within)
 
 
 def actor_professions(staged_actors: DataFrame) -> DataFrame:
