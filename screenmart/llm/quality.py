@@ -141,14 +141,14 @@ def fit(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.5) -> Model:
     return Model(classes)
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with a ``score`` from 0 to 1, in place of any column of that name."""
-    docs = docs.drop("score")
+def score(docs: DataFrame, model: Model, into: str = "score") -> DataFrame:
+    """``docs`` with a score from 0 to 1 in the column ``into``, in place of any column of that name."""
+    docs = docs.drop(into)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 values = pa.array(model.score(statistics(part.column("text"))))
-                yield pa.RecordBatch.from_arrays([*part.columns, values], [*part.schema.names, "score"])
+                yield pa.RecordBatch.from_arrays([*part.columns, values], [*part.schema.names, into])
 
-    return docs.mapInArrow(rate, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
+    return docs.mapInArrow(rate, StructType([*docs.schema.fields, StructField(into, DoubleType())]))
