@@ -3,6 +3,10 @@
 Each stage takes the session, the documents its predecessor left and the folder
 of corpus tables.  All but the last return documents, in the same columns; the
 last returns sequences of token ids.
+
+Null texts count as empty.  Rows with a null or repeated id are documents of
+their own where their texts differ.  An empty table gives an empty result, and
+further columns of any name are kept.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenmart.llm import jobs, mixing, near_documents, packing, privacy, quality
+from screenmart.llm.rows import free_name
 from screenmart.tables import read_lake_table
 from screenmart.workspace import scratch_dir
 
@@ -18,7 +23,8 @@ from screenmart.workspace import scratch_dir
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts, as learned from the labelled ones."""
     model = jobs.quality_model(docs, read_lake_table(spark, folder, "labels"))
-    return quality.score(docs, model).where(F.col("score") >= jobs.GOOD).select(*docs.columns)
+    rating = free_name(docs, "score")
+    return quality.score(docs, model, into=rating).where(F.col(rating) >= jobs.GOOD).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
