@@ -163,14 +163,15 @@ def hot_keys(large: DataFrame, key: str, hot_rows: int | None = None) -> list[tu
     One counting pass with partial aggregation.  A key is hot above the larger
     of ``hot_rows`` (default ``HOT_KEY_ROWS``) and ``HOT_KEY_SHARE`` of all
     rows, and gets one task for every so many of its rows.  Their number is
-    bounded by the share, whatever the size of ``large``.
+    bounded by the share, whatever the size of ``large``.  Null is a key like
+    any other, since a left join keeps its rows.
     """
     hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
     total = large.count()
     limit = max(hot_rows, total * HOT_KEY_SHARE)
     if total <= limit:
         return []
-    counts = large.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = large.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     hot = counts.where(F.col("_rows") > limit).select(key, F.ceil(F.col("_rows") / limit))
     return [tuple(row) for row in hot.collect()]
 
@@ -189,12 +190,13 @@ def salted_join(
     if not hot:
         return large.join(small, key, how)
     kind = large.schema[key].dataType.simpleString()
-    salts = F.broadcast(large.sparkSession.createDataFrame(hot, f"{key} {kind}, _salts bigint"))
+    salts = F.broadcast(large.sparkSession.createDataFrame(hot, f"_hot {kind}, _salts bigint"))
+    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
     n = F.coalesce(F.col("_salts"), F.lit(1))
-    salted_large = large.join(salts, key, "left").select(
+    salted_large = large.join(salts, is_hot, "left").select(
         *[F.col(c) for c in large.columns], F.pmod(F.xxhash64(*large.columns), n).alias("_salt")
     )
-    salted_small = small.join(salts, key, "left").select(
+    salted_small = small.join(salts, is_hot, "left").select(
         *[F.col(c) for c in small.columns], F.explode(F.sequence(F.lit(0), n - 1)).alias("_salt")
     )
     return salted_large.join(salted_small, [key, "_salt"], how).drop("_salt")

@@ -27,8 +27,9 @@ def test_salted_join_equals_plain_join(spark, how):
     assert normalise(salted.collect()) == normalise(plain.select(*salted.columns).collect())
 
 
-def test_salting_spreads_the_hot_key(spark):
-    large = spark.createDataFrame([("hot", i) for i in range(400)], "k string, v int")
+@pytest.mark.parametrize(("key", "how"), [("hot", "inner"), (None, "left")])
+def test_salting_spreads_the_hot_key(spark, key, how):
+    large = spark.createDataFrame([(key, i) for i in range(400)], "k string, v int")
     small = spark.createDataFrame([("hot", "H")], "k string, name string")
     # Force a shuffle join with uncoalesced partitions, as on a large cluster.
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -37,7 +38,7 @@ def test_salting_spreads_the_hot_key(spark):
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        salted = relational.skew_safe_join(large, small, "k", hot_rows=50)
+        salted = relational.skew_safe_join(large, small, "k", how, hot_rows=50)
         assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
         per_task = salted.rdd.glom().map(len).collect()
     finally:
