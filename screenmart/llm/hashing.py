@@ -15,7 +15,9 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes hashed at once; bounds the working memory for texts of any length.
-SEGMENT = 1 << 20
+SEGMENT = 1 << 18
+# Bytes of text that are worked on at once, where texts are no longer.
+SLICE = 1 << 20
 BYTE_BASE = 0x9E3779B97F4A7C13
 WORD_BASE = 0xD6E8FEB86659FD93
 
@@ -35,18 +37,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, log_size: int) -> tuple[np.ndarray, np.ndarray]:
-    size = 1 << log_size
-    up = np.full(size, base, dtype=np.uint64)
-    down = np.full(size, pow(base, -1, 1 << 64), dtype=np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+# The longest table of powers so far, for each base.
+_tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """``base**i`` and its inverse modulo 2**64 for every ``i`` below ``size`` at least."""
-    return _powers(base, max(16, int(size).bit_length()))
+    if base not in _tables or len(_tables[base][0]) < size:
+        length = 1 << max(16, int(size).bit_length())
+        up = np.full(length, base, dtype=np.uint64)
+        down = np.full(length, pow(base, -1, 1 << 64), dtype=np.uint64)
+        up[0] = down[0] = 1
+        _tables[base] = np.multiply.accumulate(up), np.multiply.accumulate(down)
+    return _tables[base]
 
 
 @lru_cache(maxsize=2)
@@ -126,7 +129,7 @@ def sequence_hashes(words: np.ndarray, start: np.ndarray, length: np.ndarray | i
     return mix((sums[start + length] - sums[start]) * down[start] + np.uint64(1) * np.asarray(length).astype(np.uint64))
 
 
-def text_slices(batch: pa.RecordBatch, column: str, size: int = 4 * SEGMENT) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, size: int = SLICE) -> Iterator[pa.RecordBatch]:
     """The batch in slices of about ``size`` bytes of text, one row at least."""
     if not batch.num_rows:
         return

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screenmart.llm.hashing import SEGMENT, fold_bytes, text_bytes, text_slices, word_bounds, word_hashes
+from screenmart.llm.hashing import fold_bytes, text_bytes, text_slices, word_bounds, word_hashes
 from screenmart.llm.lattice import Lattice
 from screenmart.workspace import cut_lineage
 
@@ -46,7 +46,7 @@ def distinct_words(docs: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text", 8 * SEGMENT):
+            for part in text_slices(batch, "text", 8 << 20):
                 data, offsets = text_bytes(part.column("text"))
                 data = fold_bytes(data)
                 first, last, rows = word_bounds(data, offsets)
