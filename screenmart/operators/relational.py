@@ -176,8 +176,27 @@ def hot_keys(large: DataFrame, key: str, hot_rows: int | None = None) -> list[tu
     return [tuple(row) for row in hot.collect()]
 
 
+def _with_salts(df: DataFrame, key: str, hot: list[tuple]) -> tuple[DataFrame, Column]:
+    """``df`` with the number of salts of its hot keys, and that number for any row."""
+    kind = df.schema[key].dataType.simpleString()
+    salts = F.broadcast(df.sparkSession.createDataFrame(hot, f"_hot {kind}, _salts bigint"))
+    return df.join(salts, F.col(key).eqNullSafe(F.col("_hot")), "left"), F.coalesce(F.col("_salts"), F.lit(1))
+
+
+def with_salt(large: DataFrame, key: str, hot: list[tuple]) -> DataFrame:
+    """``large`` with a ``_salt`` that deals out the rows of each ``hot`` key."""
+    joined, n = _with_salts(large, key, hot)
+    return joined.select(*[F.col(c) for c in large.columns], F.pmod(F.xxhash64(*large.columns), n).alias("_salt"))
+
+
+def copy_per_salt(small: DataFrame, key: str, hot: list[tuple]) -> DataFrame:
+    """``small`` with a row for each ``_salt`` that :func:`with_salt` gives to its key."""
+    joined, n = _with_salts(small, key, hot)
+    return joined.select(*[F.col(c) for c in small.columns], F.explode(F.sequence(F.lit(0), n - 1)).alias("_salt"))
+
+
 def salted_join(
-    large: DataFrame, small: DataFrame, key: str, hot: list[tuple], how: str = "inner"
+    large: DataFrame, small: DataFrame, key: str, hot: list[tuple], how: str = "inner", shuffled: bool = False
 ) -> DataFrame:
     """Equi-join on ``key`` with each ``hot`` key's rows spread over its number of join tasks.
 
@@ -186,24 +205,18 @@ def salted_join(
     same way; the key's row in ``small`` is copied once per salt; all other
     keys keep salt 0.  ``how`` is the join type seen from ``large`` (inner,
     left, left_semi, left_anti).  With no hot keys this is the plain equi-join.
+    ``shuffled`` is for a ``small`` that is larger than Spark expects: it is
+    never sent whole to every task.
     """
     if not hot:
-        return large.join(small, key, how)
-    kind = large.schema[key].dataType.simpleString()
-    salts = F.broadcast(large.sparkSession.createDataFrame(hot, f"_hot {kind}, _salts bigint"))
-    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
-    n = F.coalesce(F.col("_salts"), F.lit(1))
-    salted_large = large.join(salts, is_hot, "left").select(
-        *[F.col(c) for c in large.columns], F.pmod(F.xxhash64(*large.columns), n).alias("_salt")
-    )
-    salted_small = small.join(salts, is_hot, "left").select(
-        *[F.col(c) for c in small.columns], F.explode(F.sequence(F.lit(0), n - 1)).alias("_salt")
-    )
-    return salted_large.join(salted_small, [key, "_salt"], how).drop("_salt")
+        return large.join(small.hint("merge") if shuffled else small, key, how)
+    salted_large, salted_small = with_salt(large, key, hot), copy_per_salt(small, key, hot)
+    return salted_large.join(salted_small.hint("merge") if shuffled else salted_small, [key, "_salt"], how).drop("_salt")
 
 
 def skew_safe_join(
-    large: DataFrame, small: DataFrame, key: str, how: str = "inner", hot_rows: int | None = None
+    large: DataFrame, small: DataFrame, key: str, how: str = "inner", hot_rows: int | None = None,
+    shuffled: bool = False,
 ) -> DataFrame:
     """Join ``large`` to ``small`` (at most one row per key) without a hot key's rows in one task.
 
@@ -213,4 +226,4 @@ def skew_safe_join(
     when ``small`` comes out of a dedup or aggregation that is already
     partitioned by the key, which is the usual shape here.
     """
-    return salted_join(large, small, key, hot_keys(large, key, hot_rows), how)
+    return salted_join(large, small, key, hot_keys(large, key, hot_rows), how, shuffled)

@@ -69,6 +69,23 @@ def deletions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["id", "rest", "place", "sign"])
 
 
+def one_error_apart(rests: DataFrame) -> DataFrame:
+    """(a, b): ids of names that differ by one error, from their ``rests`` (id, rest, place, sign); a < b.
+
+    A name has as many rests as signs, far more than Spark expects of a column
+    of names.  So both sides are always shuffled; sent whole to every task,
+    they would have to fit into the driver's memory first.
+    """
+    whole, part = rests.where("place < 0").select("id", "rest"), rests.where("place >= 0")
+    other = part.select(F.col("id").alias("other"), "rest", "place", "sign").hint("merge")
+    added = part.join(whole.withColumnRenamed("id", "other").hint("merge"), "rest").select("id", "other")
+    replaced = part.join(other, ["rest", "place"]).where("id < other").select("id", "other")
+    swapped = part.withColumn("place", F.col("place") + 1).join(other, ["rest", "place", "sign"]).select("id", "other")
+    return added.unionByName(replaced).unionByName(swapped).where("id != other").select(
+        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")
+    ).distinct()
+
+
 def misspelt_titles(title_basics: DataFrame) -> DataFrame:
     """Pairs of names that differ by one sign added, removed or replaced, or two neighbours swapped.
 
@@ -83,18 +100,11 @@ def misspelt_titles(title_basics: DataFrame) -> DataFrame:
         "name", "titles", F.xxhash64("name").alias("id")
     ))
     rests = cut_lineage(names.select("id", "name").mapInArrow(deletions, "id bigint, rest bigint, place bigint, sign bigint"))
-    whole, part = rests.where("place < 0").select("id", "rest"), rests.where("place >= 0")
-    other = part.select(F.col("id").alias("other"), "rest", "place", "sign")
-    added = part.join(whole.withColumnRenamed("id", "other"), "rest").select("id", "other")
-    replaced = part.join(other, ["rest", "place"]).where("id < other").select("id", "other")
-    swapped = part.withColumn("place", F.col("place") + 1).join(other, ["rest", "place", "sign"]).select("id", "other")
-    pairs = added.unionByName(replaced).unionByName(swapped).where("id != other").select(
-        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")
-    ).distinct()
+    pairs = one_error_apart(rests)
     # A name can be one error away from very many others.
     for end in ("a", "b"):
         side = names.select(F.col("id").alias(end), F.struct("name", "titles").alias(f"name_{end}"))
-        pairs = skew_safe_join(cut_lineage(pairs), side, end)
+        pairs = skew_safe_join(cut_lineage(pairs), side, end, shuffled=True)
     # Equal hashes of different rests would show here.
     near = pairs.where(F.levenshtein("name_a.name", "name_b.name", 2) >= 0)
     ordered = near.select(F.least("name_a", "name_b").alias("a"), F.greatest("name_a", "name_b").alias("b"))

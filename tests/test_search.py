@@ -70,6 +70,17 @@ def test_misspelt_names_equal_all_pairs(spark):
     assert set(found) == plain_pairs(rows) and len(found) == len(set(found))
 
 
+def test_names_without_a_sign_are_never_sent_whole_to_every_task(spark):
+    # Made-up: three names of one sign each.
+    rests = spark.createDataFrame([(i, rest, place, sign) for i in range(3) for rest, place, sign in [(i, -1, 0), (9, 0, i)]],
+                                  "id bigint, rest bigint, place bigint, sign bigint")
+    pairs = search.one_error_apart(rests)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in pairs.collect()} == {(0, 1), (0, 2), (1, 2)}
+    names = spark.createDataFrame([("tt1", "ring"), ("tt2", "rings")], "tconst string, primaryTitle string")
+    assert "Broadcast" not in search.misspelt_titles(names)._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
 def test_misspelt_names_match_plain_python(spark, request, which):
     folder = request.getfixturevalue(which)
