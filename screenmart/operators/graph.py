@@ -20,12 +20,37 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenmart.operators.relational import hot_keys, salted_join, skew_safe_join
+from screenmart.operators.relational import copy_per_salt, hot_keys, salted_join, skew_safe_join, with_salt
 from screenmart.workspace import cut_lineage
 
 
 # Edges of one node that a single task joins with ease, once in each of many rounds.
 HOT_NODE_EDGES = 100_000
+# Edges that a task keeps through all rounds.
+TASK_EDGES = 200_000
+
+
+class KeptSide:
+    """Edges dealt out by one end, a hot node's over several tasks, to be joined again and again where they are.
+
+    They are cached, since a checkpoint forgets how its rows were dealt out.
+    """
+
+    def __init__(self, edges: DataFrame, key: str, tasks: int):
+        self.key, self.tasks = key, tasks
+        self.hot = hot_keys(edges, key, HOT_NODE_EDGES)
+        self.by = [key, "_salt"] if self.hot else [key]
+        salted = with_salt(edges, key, self.hot) if self.hot else edges
+        self.edges = salted.repartition(tasks, *self.by).sortWithinPartitions(*self.by).persist()
+        self.edges.count()
+
+    def join(self, values: DataFrame) -> DataFrame:
+        """The edges with the columns of ``values``, which holds a node once."""
+        values = copy_per_salt(values, self.key, self.hot) if self.hot else values
+        return self.edges.join(values.repartition(self.tasks, *self.by).hint("merge"), self.by).drop("_salt")
+
+    def release(self) -> None:
+        self.edges.unpersist()
 
 
 def bipartite_distances(edges: DataFrame, source: DataFrame, left: str, right: str) -> DataFrame:
@@ -113,33 +138,37 @@ def bipartite_influence(
     influence); each value is off by ``precision`` of itself at most.
 
     A step is a sum over the edges, there and back, so pairs of left nodes are
-    never built.  The walk forgets its start slowly, by ``follow`` a step.  But
-    it is reversible and never alternates, so its eigenvalues lie between 0 and
-    1, and combining each step with the two before it (Chebyshev's recurrence)
-    reaches the same values in a quarter of the steps.
+    never built.  The edges are dealt out once by either end and stay there;
+    only the nodes' values travel.  The walk forgets its start slowly, by
+    ``follow`` a step.  But it is reversible and never alternates, so its
+    eigenvalues lie between 0 and 1, and combining each step with the two before
+    it (Chebyshev's recurrence) reaches the same values in a quarter of the
+    steps.
     """
-    hot_left, hot_right = (hot_keys(edges, key, HOT_NODE_EDGES) for key in (left, right))
     sizes = edges.groupBy(left).agg(F.count(F.lit(1)).alias("_n"))
     state = cut_lineage(sizes.withColumns({"influence": F.lit(1.0), "_before": F.lit(1.0)}))
-    total = state.count()
-    members = edges.groupBy(right).agg(F.count(F.lit(1)).alias("_members"))
+    total, most, links = state.agg(F.count(F.lit(1)), F.max("_n"), F.sum("_n")).first()
+    if not total:
+        return state.select(left, "influence")
+    tasks = math.ceil(links / TASK_EDGES)
+    from_left, from_right = sides = [KeptSide(edges, key, tasks) for key in (left, right)]
     centre, spread = 2 / (2 - follow), follow / (2 - follow)
     # Each step shrinks the error by this.  Values, as multiples of the mean, are at least 1 - follow,
     # and the first guess is off by the square root of twice the nodes at most, by degree.
     shrink = spread / (1 + math.sqrt(1 - spread**2))
-    most = state.agg(F.max("_n")).first()[0] or 1
-    steps = math.ceil(math.log(precision * (1 - follow) / math.sqrt(8 * max(total, 1) * most)) / math.log(shrink))
+    steps = math.ceil(math.log(precision * (1 - follow) / math.sqrt(8 * total * most)) / math.log(shrink))
+    now, before = F.col("influence"), F.col("_before")
     weight = 1.0
     for step in range(steps):
         if step:
             weight = 1 / (1 - spread**2 / (2 if step == 1 else 4 / weight))
-        shares = state.select(left, (F.col("influence") / F.col("_n")).alias("_share"))
-        passed = salted_join(edges, shares, left, hot_left).groupBy(right).agg(F.sum("_share").alias("_sum"))
-        passed = passed.join(members, right).select(right, (F.col("_sum") / F.col("_members")).alias("_share"))
-        got = salted_join(edges, passed, right, hot_right).groupBy(left).agg(F.sum("_share").alias("_got"))
-        now, before = F.col("influence"), F.col("_before")
+        shares = state.select(left, (now / F.col("_n")).alias("_share"))
+        passed = from_left.join(shares).groupBy(right).agg(F.avg("_share").alias("_share"))
+        got = from_right.join(passed).groupBy(left).agg(F.sum("_share").alias("_got"))
         ahead = centre * (follow * F.col("_got") + (1 - follow) - now) + now - before
         state = cut_lineage(state.join(got, left).select(
             left, "_n", (weight * ahead + before).alias("influence"), now.alias("_before")
         ))
-    return state.select(left, (F.col("influence") / total).alias("influence"))
+    for side in sides:
+        side.release()
+    return state.select(left, (now / total).alias("influence"))

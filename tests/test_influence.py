@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from screenmart import jobs
+from screenmart.operators import graph
 from screenmart.operators.graph import bipartite_influence
 
 
@@ -38,3 +39,17 @@ def test_influence_of_chains_and_lone_people(spark):
     found = {r.nconst: r.influence for r in bipartite_influence(frame, "nconst", "tconst").collect()}
     assert found == pytest.approx(power_iteration(pairs), rel=5e-4)
     assert bipartite_influence(frame.limit(0), "nconst", "tconst").count() == 0
+
+
+@pytest.mark.parametrize("hot", [3, 100])
+def test_edges_stay_where_they_are_in_every_step(spark, monkeypatch, hot):
+    # Made-up: one person with most titles.
+    monkeypatch.setattr(graph, "HOT_NODE_EDGES", hot)
+    edges = spark.createDataFrame([("p0", f"t{i}") for i in range(30)] + [("p1", "t0")], "nconst string, tconst string")
+    shares = spark.createDataFrame([("p0", 0.5), ("p1", 1.0)], "nconst string, _share double")
+    side = graph.KeptSide(edges, "nconst", 4)
+    met = side.join(shares)
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
+    assert met.count() == 31
+    side.release()
