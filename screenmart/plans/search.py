misspelt_titles: join only what several names share

Symptom: misspelt_titles shuffled 708 MB for 0.68 million title rows, nearly all of it names without one sign.
Evidence: each of five join inputs shuffled all 7.1 million of these rows (108 to 146 MB each), though only 35 thousand of them match another name.
Fix: shuffle the rows once by what is left of the name, keep those that another name has too, and join only these; names are numbered instead of hashed, which compresses better.
Effect: at 1 GB of input CPU 1037 -> 532 s, shuffle 6.99 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4627 -> 1946 s, shuffle 40.35 -> 9.27 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 87 -> 84 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 986 -> 556 s, shuffle 6.99 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenmart.functions.columns import MISSING
@@ -69,6 +69,18 @@ def deletions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["id", "rest", "place", "sign"])
 
 
+def shared_rests(rests: DataFrame) -> DataFrame:
+    """The rows of ``rests`` (id, rest, place, sign) whose rest another name has as well.
+
+    Most rests belong to one name only and cannot lead to a pair.  The names
+    that share a rest are distinct and have one sign more than it at most, so
+    their number does not follow that of all names.
+    """
+    alike = Window.partitionBy("rest")
+    ends = rests.withColumns({"lowest": F.min("id").over(alike), "highest": F.max("id").over(alike)})
+    return ends.where("lowest < highest").drop("lowest", "highest")
+
+
 def one_error_apart(rests: DataFrame) -> DataFrame:
     """(a, b): ids of names that differ by one error, from their ``rests`` (id, rest, place, sign); a < b.
 
@@ -96,11 +108,13 @@ def misspelt_titles(title_basics: DataFrame) -> DataFrame:
     """
     titled = title_basics.where(F.col("primaryTitle") != MISSING).select("tconst", "primaryTitle").distinct()
     named = titled.select("tconst", normalised_name("primaryTitle").alias("name")).where("name != ''")
+    # Numbers, unlike hashes, take little room in the many rows of the rests.
     names = cut_lineage(named.groupBy("name").agg(F.countDistinct("tconst").alias("titles")).select(
-        "name", "titles", F.xxhash64("name").alias("id")
+        "name", "titles", F.monotonically_increasing_id().alias("id")
     ))
-    rests = cut_lineage(names.select("id", "name").mapInArrow(deletions, "id bigint, rest bigint, place bigint, sign bigint"))
-    pairs = one_error_apart(rests)
+    rests = names.select("id", "name").mapInArrow(deletions, "id bigint, rest bigint, place bigint, sign bigint")
+    # Joined three times, so rests that no other name shares are left out first.
+    pairs = one_error_apart(cut_lineage(shared_rests(rests)))
     # A name can be one error away from very many others.
     for end in ("a", "b"):
         side = names.select(F.col("id").alias(end), F.struct("name", "titles").alias(f"name_{end}"))

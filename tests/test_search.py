@@ -81,6 +81,14 @@ def test_names_without_a_sign_are_never_sent_whole_to_every_task(spark):
     assert "Broadcast" not in search.misspelt_titles(names)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_only_rests_of_several_names_are_joined(spark):
+    # Made-up: name 1 has the rest 7 twice, as "aab" has "ab"; names 1, 2 and 3 share the rest 8.
+    rows = [(1, 7, 0, 97), (1, 7, 1, 97), (1, 8, 2, 98), (2, 8, -1, 0), (3, 8, 0, 99), (3, 9, -1, 0)]
+    shared = search.shared_rests(spark.createDataFrame(rows, "id bigint, rest bigint, place bigint, sign bigint"))
+    assert shared._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(tuple(r) for r in shared.collect()) == rows[2:5]
+
+
 @pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
 def test_misspelt_names_match_plain_python(spark, request, which):
     folder = request.getfixturevalue(which)
