op9_sign_hash_links: compare many small buckets in one Python call

Symptom: near-duplicate vectors took 13,012 CPU seconds a GB, 11,796 of them in Python.
Evidence: one stage took 252 of the run's task seconds over 51,282 vectors; it called Python once for every bucket, and most buckets hold only a few vectors.
Fix: buckets of one block are grouped into packs of about a tile's size, and one call compares all buckets of a pack, each by itself; crowded buckets keep their own tiles.
Effect: at 0.6 GB of input CPU 845 -> 262 s, shuffle 0.73 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 52 -> 3 s, peak JVM execution memory of a task 113 -> 113 MB; at 6 GB of input CPU 6404 -> 1032 s, shuffle 10.71 -> 9.85 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 37 -> 11 s, peak JVM execution memory of a task 273 -> 273 MB; with hot keys, at 0.6 GB of input CPU 708 -> 382 s, shuffle 0.78 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 41 -> 10 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -7,10 +7,10 @@ and the chance allowed to miss a link.  Only vectors with equal labels are
 compared, and equal vectors are compared once, as one with a multiplicity.
 
 A bucket is compared in square tiles of bounded size, so a bucket of any size
-spreads over many tasks.  A tile returns a link count and one tree edge per
-vector, never its pairs.  Vectors that are null, zero or hold null or
-non-finite components, or without a label, link with nothing and are kept.
-Vectors of unequal length are never linked.
+spreads over many tasks; small buckets are compared many in one call.  A tile
+returns a link count and one tree edge per vector, never its pairs.  Vectors
+that are null, zero or hold null or non-finite components, or without a label,
+link with nothing and are kept.  Vectors of unequal length are never linked.
 """
 
 from __future__ import annotations
@@ -67,32 +67,42 @@ def roots(links: np.ndarray) -> np.ndarray:
     return label
 
 
-def compare_tile(threshold: float):
-    """Links among the vectors of one tile, those of a pair counted in the first table that joins it."""
+def compare_tiles(threshold: float):
+    """Links among the vectors of each tile, those of a pair counted in the first table that joins it."""
 
-    def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.combine_chunks().sort_by("node")
-        node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        x = matrix(tile["vector"].combine_chunks())
+    def compare(tiles: pa.Table) -> pa.Table:
+        # Labels of any type as numbers.
+        kind = tiles["label"].combine_chunks().dictionary_encode().indices
+        key = ["kind", "table", "hash", "low", "high"]
+        tiles = tiles.append_column("kind", kind).combine_chunks().sort_by([(c, "ascending") for c in (*key, "node")])
+        node, copies, table, block, low, high = (
+            tiles[c].to_numpy() for c in ("node", "copies", "table", "block", "low", "high")
+        )
+        x = matrix(tiles["vector"].combine_chunks())
         x /= np.linalg.norm(x, axis=1, keepdims=True)
-        hashes = matrix(tile["hashes"].combine_chunks())
-        links = x @ x.T >= threshold
-        np.fill_diagonal(links, False)
-        block = tile["block"].to_numpy()
-        low, high, table = (tile[c][0].as_py() for c in ("low", "high", "table"))
-        if low != high:
-            links &= block[:, None] != block[None, :]
-        a, b = np.nonzero(links)
-        if table:
-            earlier = np.concatenate([
-                (hashes[a[i : i + 65536], :table] == hashes[b[i : i + 65536], :table]).any(axis=1)
-                for i in range(0, len(a), 65536)
-            ] or [np.zeros(0, bool)])
-            a, b = a[~earlier], b[~earlier]
-        count = np.bincount(a, weights=copies[b], minlength=len(node)).astype(np.int64)
-        some = count > 0
-        first = node[roots(links)] if some.any() else node
-        return pa.table({"node": node[some], "near": first[some], "links": count[some]})
+        hashes = matrix(tiles["hashes"].combine_chunks())
+        keys = np.stack([tiles[c].to_numpy() for c in key])
+        ends = np.append(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, len(node))
+        found = []
+        for begin, end in zip(np.append(0, ends[:-1]), ends):
+            tile = slice(begin, end)
+            links = x[tile] @ x[tile].T >= threshold
+            np.fill_diagonal(links, False)
+            if low[begin] != high[begin]:
+                links &= block[tile, None] != block[None, tile]
+            a, b = np.nonzero(links)
+            if table[begin] and len(a):
+                seen = hashes[tile, : table[begin]]
+                earlier = np.concatenate([
+                    (seen[a[i : i + 65536]] == seen[b[i : i + 65536]]).any(axis=1) for i in range(0, len(a), 65536)
+                ])
+                a, b = a[~earlier], b[~earlier]
+            if len(a):
+                count = np.bincount(a, weights=copies[tile][b], minlength=end - begin).astype(np.int64)
+                some = np.flatnonzero(count)
+                found.append((node[tile][some], node[tile][roots(links)[some]], count[some]))
+        columns = zip(*found) if found else [[np.zeros(0, np.int64)]] * 3
+        return pa.table(dict(zip(("node", "near", "links"), map(np.concatenate, columns))))
 
     return compare
 
@@ -111,7 +121,8 @@ def link_vectors(
     distinct = cut_lineage(sound.groupBy("label", "embedding").agg(
         F.min("vec_id").cast("bigint").alias("node"), F.count(F.lit(1)).alias("copies")
     ).withColumn("size", F.size("embedding")).withColumnRenamed("embedding", "vector"))
-    bits, tables = hash_shape(distinct.count(), threshold, missed)
+    rows = distinct.count()
+    bits, tables = hash_shape(rows, threshold, missed)
     signed = cut_lineage(sign_hashes(distinct, bits, tables, seed))
     placed = signed.join(distinct.select("node", "label", "size"), "node").select(
         "node", "label", "size", F.posexplode("hashes").alias("table", "hash")
@@ -120,15 +131,21 @@ def link_vectors(
     placed = placed.withColumn("bucket", F.xxhash64(*bucket))
     crowds = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
     blocks = F.ceil(F.col("crowd") * 2 / tile)
-    tiles = skew_safe_join(placed, crowds, "bucket").withColumn(
-        "block", F.pmod(F.xxhash64("node"), blocks)
-    ).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
-        "node", *bucket, "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    )
+    # Most buckets hold a few vectors, so those of one block are compared many at a time.
+    packs = math.ceil(rows * tables / tile) or 1
+    tiles = skew_safe_join(placed, crowds, "bucket").withColumns({
+        "block": F.pmod(F.xxhash64("node"), blocks), "other": F.explode(F.sequence(F.lit(0), blocks - 1)),
+        "pack": F.when(blocks == 1, F.pmod("bucket", F.lit(packs))).otherwise(F.col("bucket")),
+    }).select("node", *bucket, "pack", "block", "other")
+    # Only the hashes of earlier tables tell whether a pair was counted.
     found = cut_lineage(
         tiles.join(distinct.select("node", "copies", "vector").join(signed, "node"), "node")
-        .groupBy(*bucket, "low", "high")
-        .applyInArrow(compare_tile(threshold), "node bigint, near bigint, links bigint")
+        .withColumns({
+            "low": F.least("block", "other"), "high": F.greatest("block", "other"),
+            "hashes": F.slice("hashes", 1, F.col("table")),
+        }).drop("other")
+        .groupBy("size", "pack", "low", "high")
+        .applyInArrow(compare_tiles(threshold), "node bigint, near bigint, links bigint")
     )
     linked = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = components(found.select("node", "near"))

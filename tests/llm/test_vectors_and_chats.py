@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +43,32 @@ def test_links_match_all_pairs(spark, made_vectors):
     assert near_vectors.link_vectors(frame.limit(0)).count() == 0
 
 
+def test_buckets_compared_together_stay_apart():
+    """Equal vectors link inside their own bucket only, and once though two tables join them."""
+    rows = [  # node, label, table, hash, hashes of earlier tables
+        (1, "a", 0, 5, []), (2, "a", 0, 5, []), (3, "a", 0, 6, []), (4, "a", 0, 6, []), (5, "b", 0, 6, []),
+        (1, "a", 1, 7, [5]), (2, "a", 1, 7, [5]), (3, "a", 1, 7, [6]),
+    ]
+    node, label, table, value, hashes = zip(*rows)
+    tiles = pa.table({
+        "node": node, "label": label, "table": table, "hash": value, "hashes": pa.array(hashes, pa.list_(pa.int32())),
+        "vector": [[1.0, 2.0]] * len(rows), "copies": [1, 1, 1, 5, 1, 1, 1, 1],
+        **{column: [0] * len(rows) for column in ("block", "low", "high")},
+    })
+    found = near_vectors.compare_tiles(0.98)(tiles).to_pylist()
+    assert [tuple(r.values()) for r in found] == [(1, 1, 1), (2, 1, 1), (3, 3, 5), (4, 3, 1), (1, 1, 1), (2, 1, 1), (3, 1, 2)]
+    assert near_vectors.compare_tiles(0.98)(tiles.slice(4, 1)).num_rows == 0
+
+
+def test_links_do_not_depend_on_the_tile_size(spark, made_vectors):
+    # Made-up: rows that come twice, ids that return with another vector, and rows without an id.
+    rows = made_vectors + made_vectors[:9] + [(i, made_vectors[i + 20][1], 1) for i in range(5)] + [(None, made_vectors[3][1], 1)] * 2
+    frame = spark.createDataFrame(rows, SCHEMA)
+    small, large = (sorted(map(str, near_vectors.link_vectors(frame, tile=tile).collect())) for tile in (8, 1024))
+    assert small == large and len(small) == len(rows)
+    assert sum("vec_id=None, n_links=0, component_id=None" in row for row in small) == 2
+
+
 def test_nearest_reach_the_exact_ones(spark, made_vectors):
     frame = spark.createDataFrame(made_vectors, SCHEMA)
     sound = [r for r in made_vectors if r[0] < 1000 or r[0] == 2000]
