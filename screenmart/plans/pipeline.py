@@ -65,7 +65,8 @@ def build_models(
     """Build the staging views and fact tables; see :func:`transform_models`.
 
     Returns (model, kind, n_rows) and the results of the null checks.  Each
-    staging relation is evaluated once, and facts, checks and counts share it.
+    staging relation is evaluated once, and facts, checks and counts share it;
+    the checks count the rows of what they read.
     """
     def raw(table: str) -> DataFrame:
         return catalog.read_table(spark, raw_database, raw_table_name(table))
@@ -77,14 +78,20 @@ def build_models(
     catalog.publish_view(cast, "stg_cast")
     catalog.publish_view(staging.ratings(raw("title_ratings")), "stg_ratings")
 
-    actors = cut_lineage(staging.actors(raw("name_basics"), sort=False))
     titles, ratings = cut_lineage(spark.table("stg_titles")), cut_lineage(spark.table("stg_ratings"))
     stored = build_facts(spark, titles, ratings, mart_database, mart_location)
-    checks = quality.staged_null_checks(actors, titles)
+    actors = staging.actors(raw("name_basics"), sort=False)
+    # A row per checked column, read again for the warnings and the counts.
+    checks = cut_lineage(quality.staged_null_checks(actors, titles, n_rows=True))
     quality.report_warnings(checks)
 
-    views = {"stg_actors": actors, "stg_titles": titles, "stg_cast": cast, "stg_ratings": ratings}
-    counts = [count_rows(df, model=name, kind="view") for name, df in views.items()]
+    counts = [
+        checks.where(F.col("column_name") == f"{name}.{key}").select(
+            F.lit(name).alias("model"), F.lit("view").alias("kind"), "n_rows"
+        )
+        for name, key in (("stg_actors", "nconst"), ("stg_titles", "tconst"))
+    ]
+    counts += [count_rows(df, model=name, kind="view") for name, df in (("stg_cast", cast), ("stg_ratings", ratings))]
     counts += [count_rows(df, model=name, kind="table") for name, df in stored.items()]
     return reduce(DataFrame.unionByName, counts).select("model", "kind", "n_rows"), checks
 

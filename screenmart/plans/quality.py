@@ -18,19 +18,24 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def check_not_null(checks: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+def check_not_null(checks: dict[str, tuple[DataFrame, list[str]]], n_rows: bool = False) -> DataFrame:
     """NULL counts per checked column: ``{relation: (df, [columns])}``.
 
     One aggregation pass per relation; a column with failures has status
-    'warn', otherwise 'pass'.  The check reports, it never raises.
+    'warn', otherwise 'pass'.  The check reports, it never raises.  With
+    ``n_rows`` the same pass also counts the relation's rows, in a column of
+    that name.
     """
+    extra = ["n_rows"] if n_rows else []
     frames = []
     for relation, (df, columns) in checks.items():
         counts = df.agg(
-            *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]
+            *[F.count_if(F.col(c).isNull()).alias(c) for c in columns],
+            *[F.count(F.lit(1)).alias(c) for c in extra],
         )
         frames.append(
             counts.select(
+                *extra,
                 F.inline(
                     F.array(
                         *[
@@ -41,7 +46,7 @@ def check_not_null(checks: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
                             for c in columns
                         ]
                     )
-                )
+                ),
             )
         )
     checked = _union_all(frames)
@@ -50,13 +55,14 @@ def check_not_null(checks: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
     )
 
 
-def staged_null_checks(staged_actors: DataFrame, staged_titles: DataFrame) -> DataFrame:
+def staged_null_checks(staged_actors: DataFrame, staged_titles: DataFrame, n_rows: bool = False) -> DataFrame:
     """The mart's NULL checks: person key and name of the actors, key of the titles."""
     return check_not_null(
         {
             "stg_actors": (staged_actors, ["nconst", "act_name"]),
             "stg_titles": (staged_titles, ["tconst"]),
-        }
+        },
+        n_rows,
     )
 
 

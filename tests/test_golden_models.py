@@ -89,6 +89,15 @@ def test_not_null_checks_warn(raw):
     assert len(quality.report_warnings(checks)) == 3
 
 
+def test_not_null_checks_count_rows_of_empty_and_null_relations(spark):
+    relations = {
+        "none": (spark.createDataFrame([], "key string"), ["key"]),
+        "some": (spark.createDataFrame([(None, 1), (None, 1), ("a", None)], "key string, value int"), ["key", "value"]),
+    }
+    assert pick(quality.check_not_null(relations, n_rows=True), "column_name", "n_rows", "failures", "status") == [
+        ("none.key", 0, 0, "pass"), ("some.key", 3, 2, "warn"), ("some.value", 3, 1, "warn")]
+
+
 def test_results_ignore_partitioning(raw, spark):
     one = staging.ratings(raw["title_ratings"].repartition(1))
     many = staging.ratings(raw["title_ratings"].repartition(7))

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from screenmart import jobs
+from screenmart.plans import pipeline
+from screenmart.schemas import TABLES
+from screenmart.tables import table_path
 
 
 def _plan(df) -> str:
@@ -50,3 +55,13 @@ def test_no_actor_sketch_is_kept_per_film(spark, tiny_dir):
     plan = _plan(jobs.approx_cast_per_year(spark, tiny_dir))
     sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line]
     assert sketches and all("keys=[start_year" in line and "tconst" not in line for line in sketches)
+
+
+def test_null_checks_of_the_models_are_evaluated_once(spark, tiny_dir, scratch):
+    raw, mart = (f"{name}_{uuid.uuid4().hex[:12]}" for name in ("raw", "mart"))
+    pipeline.publish_raw_tables(spark, {t: table_path(tiny_dir, t) for t in TABLES}, raw, f"{scratch}/raw")
+    built, checks = pipeline.build_models(spark, raw, mart, f"{scratch}/mart")
+    assert "Aggregate" not in _plan(checks) and checks.count() == 3
+    counts = {r.model: r.n_rows for r in built.collect()}
+    assert counts["stg_actors"] == jobs.stg_actors(spark, tiny_dir).count()
+    assert counts["stg_titles"] == jobs.stg_titles(spark, tiny_dir).count()
